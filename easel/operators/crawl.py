@@ -95,9 +95,10 @@ def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
         if advanced.isEmpty():
             break
         reached = reached.unionByName(advanced).checkpoint()
+        ahead = jump.select(F.col("node").alias("_mid"), F.col("nxt").alias("_far"))
         jump = (
-            jump.alias("a").join(jump.alias("b"), F.col("a.nxt") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.col("b.nxt").alias("nxt"))
+            jump.join(ahead, jump["nxt"] == ahead["_mid"])
+            .select("node", F.col("_far").alias("nxt"))
             .checkpoint()
         )
         step *= 2

@@ -98,3 +98,87 @@ def refetch_artist_links(spark: SparkSession, base: str) -> DataFrame:
     """Artist links to fetch again: credits missing and no landed answer."""
     pages = ingest_artist_pages(tables.responses(spark, base))
     return quality.refetch_artist_links(tables.artworks(spark, base), pages)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what
+# the simpler jobs return; the test suite compares each job with its statement.
+
+LIST_ARTISTS_SQL = """
+SELECT DISTINCT a.name AS name, a.id AS id
+FROM (SELECT unnest(artists) AS a FROM artworks)
+"""
+
+LIST_CATEGORIES_SQL = "SELECT DISTINCT category FROM artworks"
+
+CATEGORY_COUNTS_SQL = "SELECT category, count(*) AS artworks FROM artworks GROUP BY category"
+
+FACET_COUNTS_SQL = "SELECT category, medium, count(*) AS artworks FROM artworks GROUP BY category, medium"
+
+UNWIND_ARTISTS_SQL = """
+SELECT id, seq, CAST(pos - 1 AS INTEGER) AS pos, a.id AS artist_id, a.name AS name
+FROM (SELECT id, seq, unnest(artists) AS a, unnest(generate_series(1, len(artists))) AS pos FROM artworks)
+"""
+
+ARTIST_CREDIT_COUNTS_SQL = """
+SELECT a.name AS name, a.id AS id, count(*) AS credits
+FROM (SELECT unnest(artists) AS a FROM artworks) GROUP BY a.name, a.id
+"""
+
+ARTIST_ARTWORK_COUNTS_SQL = """
+SELECT a.id AS artist_id, count(DISTINCT id) AS artworks, count(*) AS credits
+FROM (SELECT id, unnest(artists) AS a FROM artworks) WHERE a.id IS NOT NULL GROUP BY a.id
+"""
+
+TOP_ARTISTS_SQL = """
+WITH c AS (SELECT id, unnest(artists) AS a FROM artworks),
+counts AS (SELECT a.id AS artist_id, count(DISTINCT id) AS artworks FROM c WHERE a.id IS NOT NULL GROUP BY 1),
+names AS (SELECT a.id AS artist_id, a.name AS name, count(*) AS n FROM c
+          WHERE a.id IS NOT NULL AND a.name IS NOT NULL GROUP BY 1, 2),
+best AS (SELECT artist_id, name FROM names
+         QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, name) = 1),
+top AS (SELECT row_number() OVER (ORDER BY artworks DESC, artist_id) AS rank, artist_id, artworks FROM counts
+        QUALIFY rank <= 10)
+SELECT CAST(rank AS INTEGER) AS rank, artist_id, best.name AS name, artworks
+FROM top LEFT JOIN best USING (artist_id)
+"""
+
+ARTIST_NAME_VARIANTS_SQL = """
+WITH c AS (SELECT a.id AS artist_id, a.name AS name FROM (SELECT unnest(artists) AS a FROM artworks)
+           WHERE a.id IS NOT NULL)
+SELECT artist_id, list_sort(list(DISTINCT name) FILTER (WHERE name IS NOT NULL)) AS names, count(*) AS credits
+FROM c GROUP BY artist_id HAVING count(DISTINCT name) > 1
+"""
+
+DIMENSION_MISMATCHES_SQL = """
+SELECT id, seq, m.measure AS measure, m.in_value AS in_value, m.cm_value AS cm_value FROM (
+  SELECT id, seq, unnest([
+    {'measure': 'height', 'in_value': dimensions['in']['height'], 'cm_value': dimensions['cm']['height']},
+    {'measure': 'width', 'in_value': dimensions['in']['width'], 'cm_value': dimensions['cm']['width']},
+    {'measure': 'depth', 'in_value': dimensions['in']['depth'], 'cm_value': dimensions['cm']['depth']},
+    {'measure': 'diameter', 'in_value': dimensions['in']['diameter'], 'cm_value': dimensions['cm']['diameter']}
+  ]) AS m FROM artworks)
+WHERE m.in_value IS NOT NULL AND m.cm_value IS NOT NULL
+  AND abs(m.cm_value - 2.54 * m.in_value) > 0.1 + 0.0254 * m.in_value
+"""
+
+PAGE_INDEX_CATEGORY_SQL = """
+SELECT category, id, seq,
+  CAST((row_number() OVER w - 1) // 10 + 1 AS INTEGER) AS page,
+  CAST((row_number() OVER w - 1) % 10 + 1 AS INTEGER) AS pos
+FROM artworks WINDOW w AS (PARTITION BY category ORDER BY id, seq)
+"""
+
+PAGE_INDEX_ARTIST_SQL = """
+WITH r AS (SELECT DISTINCT a.id AS artist_id, id, seq FROM (SELECT id, seq, unnest(artists) AS a FROM artworks)
+           WHERE a.id IS NOT NULL)
+SELECT artist_id, id, seq,
+  CAST((row_number() OVER w - 1) // 10 + 1 AS INTEGER) AS page,
+  CAST((row_number() OVER w - 1) % 10 + 1 AS INTEGER) AS pos
+FROM r WINDOW w AS (PARTITION BY artist_id ORDER BY id, seq)
+"""
+
+LOOKUP_ARTWORK_SQL = f"""
+SELECT id, slug, title, category, additional_information, medium, date, dimensions, artists,
+  {{'thumbnail': _links.thumbnail, 'self': _links.self, 'similar_artworks': _links.similar_artworks}} AS _links
+FROM artworks WHERE id = '{FEATURED_ARTWORK}' ORDER BY seq LIMIT 1
+"""

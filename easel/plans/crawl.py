@@ -91,3 +91,32 @@ def build_artist_dim(spark: SparkSession, base: str) -> DataFrame:
         .select("artist_id", "name", "gender", "birthday", "deathday", "nationality",
                 F.col("artworks").cast("long").alias("artworks"), "biography")
     )
+
+
+# Reference SQL (DuckDB) for the request-resolution jobs.
+
+_REQUESTS = """
+WITH d AS (SELECT DISTINCT ON (fetch_seq, attempt) * FROM responses),
+r AS (SELECT fetch_seq, min(run_id) AS run_id, min(kind) AS kind, min(url) AS url,
+             count(DISTINCT attempt) AS attempts,
+             min(attempt) FILTER (WHERE status = 200 AND attempt BETWEEN 1 AND 3) AS used_attempt
+      FROM d GROUP BY fetch_seq),
+q AS (SELECT r.*, d.body FROM r LEFT JOIN d ON d.fetch_seq = r.fetch_seq AND d.attempt = r.used_attempt)
+"""
+
+RESOLVE_FETCHES_SQL = _REQUESTS + """
+SELECT run_id, fetch_seq, kind, url, CAST(attempts AS INTEGER) AS attempts, used_attempt IS NOT NULL AS ok,
+       CAST(used_attempt AS INTEGER) AS used_attempt, body FROM q
+"""
+
+FETCH_FAILURE_SUMMARY_SQL = _REQUESTS + """
+SELECT run_id, kind, count(*) AS requests, count(used_attempt) AS succeeded,
+       count(*) - count(used_attempt) AS failed, count(*) FILTER (WHERE used_attempt > 1) AS retried,
+       CAST(sum(attempts) AS BIGINT) AS attempts
+FROM q GROUP BY run_id, kind
+"""
+
+MALFORMED_RESPONSES_SQL = _REQUESTS + """
+SELECT run_id, fetch_seq, kind, url, CAST(length(body) AS INTEGER) AS body_chars
+FROM q WHERE used_attempt IS NOT NULL AND NOT coalesce(json_valid(body), false)
+"""

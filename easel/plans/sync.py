@@ -75,3 +75,65 @@ def catalog_history(spark: SparkSession, base: str) -> DataFrame:
 def changed_fields_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per field: how often accepted updates carry it and really change it."""
     return history.changed_fields_summary(*_inputs(spark, base))
+
+
+# Reference SQL (DuckDB) for the version checks and labels.
+
+
+def _instant_sql(col: str) -> str:
+    pattern = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})$"
+    parsed = f"try_strptime(regexp_replace({col}, 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z')"
+    return f"CASE WHEN regexp_matches({col}, '{pattern}') THEN timezone('UTC', {parsed}) END"
+
+
+_VERSIONS = f"""
+WITH v AS (SELECT DISTINCT ON (seq) * FROM artwork_changes ORDER BY seq),
+p AS (SELECT seq, batch_id, id, updated_at, created_at,
+             {_instant_sql('updated_at')} AS ts, {_instant_sql('created_at')} AS cts FROM v),
+c AS (SELECT *, CASE WHEN id IS NULL THEN 'missing_id' WHEN updated_at IS NULL THEN 'missing_updated_at'
+                     WHEN ts IS NULL THEN 'bad_updated_at' WHEN created_at IS NULL THEN 'missing_created_at'
+                     WHEN cts IS NULL THEN 'bad_created_at' END AS reason FROM p),
+s AS (SELECT id, seq AS base_seq, updated_at AS stored_text FROM artworks
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+st AS (SELECT id, base_seq, {_instant_sql('stored_text')} AS stored_ts FROM s)
+"""
+
+REJECT_BAD_VERSIONS_SQL = _VERSIONS + """
+SELECT seq, batch_id, id, updated_at, reason FROM c WHERE reason IS NOT NULL
+"""
+
+NEW_ARTWORKS_SQL = _VERSIONS + """
+SELECT seq, id, batch_id, updated_at FROM c WHERE reason IS NULL AND id NOT IN (SELECT id FROM artworks)
+"""
+
+CHANGED_ARTWORKS_SQL = _VERSIONS + """
+SELECT c.seq, c.id, st.stored_ts, c.ts FROM c JOIN st USING (id)
+WHERE c.reason IS NULL AND (st.stored_ts IS NULL OR c.ts > st.stored_ts)
+"""
+
+LATEST_VERSION_PER_ID_SQL = _VERSIONS + """
+SELECT id, seq, ts, batch_id FROM c WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, seq) = 1
+"""
+
+_LABELS = _VERSIONS + """,
+w AS (SELECT c.*, st.stored_ts,
+             max(ts) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+      FROM c LEFT JOIN st USING (id) WHERE reason IS NULL),
+cur AS (SELECT *, CASE WHEN stored_ts IS NULL THEN prev WHEN prev IS NULL THEN stored_ts
+                       ELSE greatest(stored_ts, prev) END AS current FROM w),
+labelled AS (
+  SELECT seq, batch_id, id, ts, CASE WHEN current IS NULL THEN 'insert' WHEN ts > current THEN 'update'
+                                     WHEN ts = current THEN 'same' ELSE 'stale' END AS label FROM cur
+  UNION ALL
+  SELECT seq, batch_id, id, NULL AS ts, 'reject' AS label FROM c WHERE reason IS NOT NULL)
+"""
+
+CLASSIFY_CHANGES_SQL = _LABELS + "SELECT * FROM labelled"
+
+SYNC_CHANGE_SUMMARY_SQL = _LABELS + """
+SELECT batch_id, count(*) FILTER (WHERE label = 'insert') AS inserts, count(*) FILTER (WHERE label = 'update') AS updates,
+       count(*) FILTER (WHERE label = 'same') AS same, count(*) FILTER (WHERE label = 'stale') AS stale,
+       count(*) FILTER (WHERE label = 'reject') AS rejects
+FROM labelled GROUP BY batch_id
+"""
