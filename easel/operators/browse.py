@@ -217,11 +217,14 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
     """
     reqs = _request_errors(requests)
     valid = reqs.where(F.col("error").isNull())
-    listing = valid.where(F.col("facet") != "id")
+    # The 'all' listing has no value; an empty key keeps every join a plain equi-join.
+    listing = valid.where(F.col("facet") != "id").withColumn(
+        "value", F.when(F.col("facet") == "all", F.lit("")).otherwise(F.col("value"))
+    )
     filters = listing.select("facet", "value", "lo", "hi").distinct()
 
     base = df.select("id", "seq", "category", "date", "artists")
-    all_rows = base.select(F.lit("all").alias("facet"), F.lit(None).cast("string").alias("value"), "id", "seq")
+    all_rows = base.select(F.lit("all").alias("facet"), F.lit("").alias("value"), "id", "seq")
     cat_filters = filters.where(F.col("facet") == "category").select("value")
     by_category = base.join(cat_filters, base["category"] == cat_filters["value"], "inner").select(
         F.lit("category").alias("facet"), "value", "id", "seq"
@@ -242,7 +245,7 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
     ranked = page_index(matches, ["facet", "value"], size)
     wanted = ranked.join(deepest, ["facet", "value"]).where(F.col("page") <= F.col("_deepest"))
 
-    key = [F.col("r.facet").eqNullSafe(F.col("w.facet")), F.col("r.value").eqNullSafe(F.col("w.value")),
+    key = [F.col("r.facet") == F.col("w.facet"), F.col("r.value") == F.col("w.value"),
            F.col("r.page") == F.col("w.page")]
     pages = (
         listing.alias("r").join(wanted.alias("w"), key, "inner")
@@ -250,7 +253,7 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
         .agg(F.array_sort(F.collect_list(F.struct(F.col("w.pos").alias("pos"), F.col("w.id").alias("id"),
                                                    F.col("w.seq").alias("seq")))).alias("_rows"))
     )
-    cnt_key = [F.col("r.facet").eqNullSafe(F.col("c.facet")), F.col("r.value").eqNullSafe(F.col("c.value"))]
+    cnt_key = [F.col("r.facet") == F.col("c.facet"), F.col("r.value") == F.col("c.value")]
     listed = (
         listing.alias("r").join(counts.alias("c"), cnt_key, "left")
         .select(F.col("r.request_id").alias("request_id"), F.col("r.page").alias("page"),

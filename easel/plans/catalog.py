@@ -182,3 +182,42 @@ SELECT id, slug, title, category, additional_information, medium, date, dimensio
   {{'thumbnail': _links.thumbnail, 'self': _links.self, 'similar_artworks': _links.similar_artworks}} AS _links
 FROM artworks WHERE id = '{FEATURED_ARTWORK}' ORDER BY seq LIMIT 1
 """
+
+BATCH_BROWSE_SQL = r"""
+WITH r AS (SELECT request_id, facet, value, coalesce(page, 1) AS page, string_split(value, '-') AS parts
+           FROM browse_requests),
+e AS (SELECT *, CASE WHEN facet IS NULL OR facet NOT IN ('all', 'id', 'category', 'artist', 'period') THEN 'bad_facet'
+                     WHEN facet = 'period' AND value IS NOT NULL AND len(parts) <> 2 THEN 'bad_period'
+                     WHEN facet <> 'id' AND page < 1 THEN 'bad_page' END AS error,
+             regexp_replace(parts[1], '^\s+|\s+$', '', 'g') AS lo,
+             regexp_replace(parts[2], '^\s+|\s+$', '', 'g') AS hi
+      FROM r),
+credited AS (SELECT DISTINCT u.a.id AS artist_id, id, seq FROM (SELECT id, seq, unnest(artists) AS a FROM artworks) u),
+m AS (
+  SELECT e.request_id, a.id, a.seq FROM e JOIN artworks a ON e.facet = 'all' WHERE e.error IS NULL
+  UNION ALL
+  SELECT e.request_id, a.id, a.seq FROM e JOIN artworks a ON e.facet = 'category' AND a.category = e.value
+  WHERE e.error IS NULL
+  UNION ALL
+  SELECT e.request_id, c.id, c.seq FROM e JOIN credited c ON e.facet = 'artist' AND c.artist_id = e.value
+  WHERE e.error IS NULL
+  UNION ALL
+  SELECT e.request_id, a.id, a.seq FROM e JOIN artworks a
+    ON e.facet = 'period' AND len(e.parts) = 2 AND a.date BETWEEN e.lo AND e.hi WHERE e.error IS NULL),
+ranked AS (SELECT request_id, id, seq, row_number() OVER (PARTITION BY request_id ORDER BY id, seq) AS rn FROM m),
+agg AS (SELECT e.request_id, e.page, count(ranked.rn) AS cnt,
+               list({'id': ranked.id, 'seq': ranked.seq} ORDER BY ranked.rn)
+                 FILTER (WHERE ranked.rn > (e.page - 1) * 10 AND ranked.rn <= e.page * 10) AS rows
+        FROM e LEFT JOIN ranked USING (request_id)
+        WHERE e.error IS NULL AND e.facet <> 'id' GROUP BY e.request_id, e.page),
+lowest AS (SELECT id, min(seq) AS seq FROM artworks GROUP BY id)
+SELECT request_id, NULL::VARCHAR AS error, cnt AS count, page * 10 < cnt AS next, page > 1 AS previous,
+       coalesce(rows, []::STRUCT(id VARCHAR, seq BIGINT)[]) AS results
+FROM agg
+UNION ALL
+SELECT e.request_id, NULL, CASE WHEN l.seq IS NULL THEN 0 ELSE 1 END, false, false,
+       CASE WHEN l.seq IS NULL THEN []::STRUCT(id VARCHAR, seq BIGINT)[] ELSE [{'id': l.id, 'seq': l.seq}] END
+FROM e LEFT JOIN lowest l ON l.id = e.value WHERE e.error IS NULL AND e.facet = 'id'
+UNION ALL
+SELECT request_id, error, NULL, NULL, NULL, NULL FROM e WHERE error IS NOT NULL
+"""
