@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from easel.functions.json_text import extra_text
 from easel.schemas import CATALOG_COLUMNS, CREDITS, DOCUMENT_FIELDS
 from easel.sources.responses import ingest_artist_pages, page_elements, typed_elements
 
@@ -18,14 +19,11 @@ SEQ_STRIDE = 1_000_000
 
 
 def extra_fields(elem: Column) -> Column:
-    """Top-level keys outside the catalogue schema, as raw JSON text; null when none."""
-    known = F.array(*[F.lit(k) for k in DOCUMENT_FIELDS])
-    raw = F.from_json(elem, "map<string,variant>")
-    others = F.map_filter(raw, lambda k, v: ~F.array_contains(known, k))
-    text = F.transform_values(
-        others, lambda k, v: F.when(~F.is_variant_null(v), F.to_json(v))
-    )
-    return F.when(F.size(text) > 0, text)
+    """Top-level keys outside the catalogue schema, as JSON text, in document order.
+
+    A JSON null value reads as a null entry; no such keys gives a null map.
+    """
+    return extra_text(elem, DOCUMENT_FIELDS)
 
 
 def artwork_rows(log: DataFrame) -> DataFrame:
