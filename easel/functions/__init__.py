@@ -7,6 +7,7 @@ from easel.functions.columns import (
     DEFAULT_NATIONALITY,
     DEFAULT_TITLE,
     blank_to_null,
+    field_or_default,
     has_key,
     id_from_href,
     is_json,
@@ -28,6 +29,7 @@ __all__ = [
     "DEFAULT_NATIONALITY",
     "DEFAULT_TITLE",
     "blank_to_null",
+    "field_or_default",
     "has_key",
     "id_from_href",
     "is_json",

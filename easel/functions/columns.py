@@ -37,6 +37,18 @@ def has_key(raw: Column | str, key: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(_col(raw)), F.lit(key)), F.lit(False))
 
 
+def field_or_default(raw: Column | str, path: str, default: str) -> Column:
+    """A text field of a JSON object by dotted path; ``default`` only when the last key
+    is absent (a present null stays null)."""
+    raw = _col(raw)
+    *parents, key = path.split(".")
+    parent = raw
+    for p in parents:
+        parent = F.get_json_object(parent, f"$.{p}")
+    value = F.get_json_object(parent, f"$.{key}")
+    return F.when(has_key(parent, key), value).otherwise(F.lit(default))
+
+
 def valid_instant(c: Column | str) -> Column:
     """True when text is ``YYYY-MM-DDTHH:MM:SS`` plus ``Z``, ``+HH:MM`` or ``+HHMM``."""
     return parse_instant(c).isNotNull()

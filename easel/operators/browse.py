@@ -282,3 +282,34 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
         F.lit(None).cast("array<struct<id:string,seq:bigint>>").alias("results"),
     )
     return listed.unionByName(by_id).unionByName(errors)
+
+
+# ---- single-request routes ---------------------------------------------------------
+
+
+def browse_all(df: DataFrame, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """Result page over the whole catalogue."""
+    return result_page(df, page, size)
+
+
+def browse_category(df: DataFrame, category: str, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """Result page of one exact category."""
+    return result_page(filter_category(df, category), page, size)
+
+
+def browse_artist(df: DataFrame, artist_id: str, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """Result page of the rows crediting one artist id."""
+    return result_page(filter_artist(df, artist_id), page, size)
+
+
+def browse_period(df: DataFrame, period: str, page: int, size: int = PAGE_SIZE) -> DataFrame:
+    """Result page of the rows whose date lies in a text period such as ``1900-1907``."""
+    return result_page(filter_period(df, period), page, size)
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates; missing columns read null."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out

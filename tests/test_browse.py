@@ -79,3 +79,23 @@ def test_pages_partition_each_listing(spark, categories):
         assert [(r.id, r.seq) for r in members] == sorted((r.id, r.seq) for r in members)
         assert [((k // 10) + 1, (k % 10) + 1) for k in range(len(members))] == [(r.page, r.pos) for r in members]
     assert len(rows) == len(categories)
+
+
+def test_single_routes_and_union(small):
+    from easel.operators.browse import browse_artist, browse_category, browse_period, union_batches
+
+    assert browse_category(small, "Print", 1).first()["count"] == 2
+    assert [r.id for r in browse_artist(small, "a1", 1).first().results] == ["e1", "e2", "e6"]
+    assert browse_period(small, "1900-1907", 1).first()["count"] == 1
+    assert union_batches(small, small.select("id", "seq")).count() == 14
+
+
+def test_field_or_default(spark):
+    from pyspark.sql import functions as F
+
+    from easel.functions import field_or_default
+
+    # Made-up profile bodies: key absent, present as null, present as empty text.
+    df = spark.createDataFrame([('{"name":"x"}',), ('{"biography":null}',), ('{"biography":""}',)], "b string")
+    got = [r.v for r in df.select(field_or_default(F.col("b"), "biography", "none").alias("v")).collect()]
+    assert got == ["none", None, ""]
