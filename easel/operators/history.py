@@ -50,15 +50,16 @@ def changed_fields_summary(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         "id", "seq", F.lit(False).alias("is_update"),
         F.explode(F.array(*[F.struct(F.lit(f).alias("field"), _value_text(f).alias("value")) for f in fields])).alias("e"),
     )
-    # An insert starts from an empty row: carried fields take the version's value,
-    # the rest are null.  An update only sets what it carries.
+    # A version of an id not stored starts from an empty row: carried fields take its
+    # value, the rest are null.  Any other accepted version only sets what it carries
+    # (a stored row whose updated_at is not valid is merged into, not replaced).
     version_events = accepted.select(
         "id", "seq", (F.col("label") == "update").alias("is_update"),
         F.explode(F.array(*[
             F.struct(
                 F.lit(f).alias("field"),
                 F.when(F.array_contains("present", f), _value_text(f))
-                .otherwise(F.when(F.col("label") == "insert", F.to_json(F.struct(F.lit(None).cast("string").alias("v")),
+                .otherwise(F.when(F.col("base_seq").isNull(), F.to_json(F.struct(F.lit(None).cast("string").alias("v")),
                                                                       {"ignoreNullFields": "false"}))).alias("value"),
                 F.array_contains("present", f).alias("carried"),
             )

@@ -94,3 +94,35 @@ def test_reject_reasons(spark):
     assert got == {1: "missing_id", 2: "missing_updated_at", 3: "bad_updated_at", 4: "missing_created_at",
                    5: "bad_created_at"}
     assert instant("2024-01-01T00:00:00+0100") is not None
+
+
+def test_changed_fields_match_fold(feed):
+    catalog, changes, _, labels = feed
+    from tests.folds import fold as run_fold
+
+    stored = _rows(catalog)
+    versions = {v["seq"]: v for v in _rows(changes)}
+    carried, changed = {}, {}
+    # Replay the fold one accepted version at a time, comparing each update with the
+    # state just before it.
+    accepted = [s for s in sorted(versions) if labels[s] in ("insert", "update")]
+    state, _ = run_fold(stored, [])
+    by_id = {}
+    for r in sorted(state.values(), key=lambda r: r["seq"]):
+        by_id.setdefault(r["id"], r)
+    for s in accepted:
+        v = versions[s]
+        row = by_id.get(v["id"])
+        if labels[s] == "update":
+            for k in v["present"]:
+                if k in ("id", "created_at", "updated_at"):
+                    continue
+                carried[k] = carried.get(k, 0) + 1
+                changed[k] = changed.get(k, 0) + (row is None or row.get(k) != v[k])
+        if row is None:
+            row = {f: None for f in FIELDS}
+            by_id[v["id"]] = row
+        for k in v["present"]:
+            row[k] = v[k]
+    got = {r.field: (r.carried, r.changed) for r in history.changed_fields_summary(catalog, changes).collect()}
+    assert got == {k: (carried[k], changed[k]) for k in carried}
