@@ -178,9 +178,13 @@ def merge_versions(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     return kept.unionByName(inserted)
 
 
-def upsert_catalog(catalog: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new snapshot and the rejected versions of one upsert run."""
-    labelled = label_versions(catalog, changes)
+def upsert_from_labels(catalog: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new snapshot and the rejected versions, from already labelled versions."""
     accepted = labelled.where(F.col("label").isin(*ACCEPTED))
     rejects = labelled.where(F.col("label") == "reject").select("seq", "batch_id", "id", "updated_at", "reason")
     return merge_versions(catalog, accepted), rejects
+
+
+def upsert_catalog(catalog: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The new snapshot and the rejected versions of one upsert run."""
+    return upsert_from_labels(catalog, label_versions(catalog, changes))

@@ -49,11 +49,17 @@ def sync_change_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sync_catalog_to(catalog: DataFrame, changes: DataFrame, out: str) -> dict[str, int]:
-    """Run one upsert: rejects to ``out/quarantine``, the snapshot to ``out/snapshot``.
+    """Run one upsert: every version's label to ``out/labels``, rejects to
+    ``out/quarantine`` and the snapshot to ``out/snapshot``.
 
-    ``out`` must be a folder no one has written; the input is never overwritten.
+    The labels are written once and both outputs read them back, so the feed is
+    labelled a single time.  ``out`` must be a folder no one has written; the input
+    is never overwritten.
     """
-    snapshot, rejects = ch.upsert_catalog(catalog, changes)
+    spark = catalog.sparkSession
+    sinks.write_snapshot(ch.label_versions(catalog, changes), f"{out}/labels")
+    labelled = spark.read.parquet(f"{out}/labels")
+    snapshot, rejects = ch.upsert_from_labels(catalog, labelled)
     rejected = sinks.write_snapshot(rejects, f"{out}/quarantine")
     rows = sinks.write_snapshot(snapshot, f"{out}/snapshot")
     log.info("sync wrote %d rows, quarantined %d versions", rows, rejected)
