@@ -125,7 +125,8 @@ def run_audit_stream(spark: SparkSession, log: DataFrame, root: str, buckets: in
 
 
 def _hour():
-    return F.date_trunc("hour", F.col("fetched_at"))
+    """The UTC hour of ``fetched_at``, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.col("fetched_at").cast("long") / 3600) * 3600)
 
 
 def fetch_failures_stream(spark: SparkSession, log: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
