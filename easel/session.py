@@ -51,3 +51,10 @@ def new_folder(spark: SparkSession, job: str) -> str:
 def table_path(base: str, name: str) -> str:
     """Path of one table file or folder below a data folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, writing it under the shared checkpoint
+    folder; later branches of a plan read it instead of recomputing it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
