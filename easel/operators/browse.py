@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from easel.functions import period_bounds
 from easel.operators.ordering import rank_within
+from easel.session import materialize
 
 PAGE_SIZE = 10
 FACETS = ("all", "id", "category", "artist", "period")
@@ -240,6 +241,7 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
     if wants_all:
         matches = matches.unionByName(all_rows)
 
+    matches = materialize(matches)
     counts = matches.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
     deepest = listing.groupBy("facet", "value").agg(F.max("page").alias("_deepest"))
     ranked = page_index(matches, ["facet", "value"], size)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from easel.functions import parse_instant
 from easel.operators.ordering import prior_aggregate
 from easel.schemas import CATALOG_COLUMNS, VERSION_FIELDS
+from easel.session import materialize
 
 LABELS = ("insert", "update", "same", "stale", "reject")
 ACCEPTED = ("insert", "update")
@@ -60,7 +61,7 @@ def label_versions(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
     Adds ts, reason, label, base_seq (null for ids not stored) and stored_ts.
     """
-    versions = validate_versions(changes)
+    versions = materialize(validate_versions(changes))
     valid = versions.where(F.col("reason").isNull())
     state = stored_state(catalog)
     with_prev = prior_aggregate(valid, ["id"], "seq", "ts", "_prev", how="max")
@@ -134,6 +135,7 @@ def merge_versions(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     Stored rows other than an id's lowest-seq copy pass through unchanged.
     """
     fields = [f for f in VERSION_FIELDS if f != "id"]
+    accepted = materialize(accepted.select(*VERSION_FIELDS, "seq", "present"))
     sets = [
         F.max_by(F.struct(F.col(f).alias("v")), F.when(F.array_contains("present", f), F.col("seq"))).alias(f"_set_{f}")
         for f in fields

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from easel.session import materialize
 from easel.sources.responses import page_elements, page_links, resolve_fetches, successful_bodies, typed_elements
 
 
@@ -34,7 +35,7 @@ def audit_page_chain(log: DataFrame) -> DataFrame:
     A chain is complete when some parseable page has no next link and every next link
     of a parseable page names a successful page of the same run.
     """
-    links = page_links(log)
+    links = materialize(page_links(log))
     landed = links.where("ok").select("run_id", F.col("url").alias("next_href")).distinct()
     dangling = (
         links.where(F.col("parses") & F.col("next_href").isNotNull())
@@ -79,7 +80,7 @@ def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
     start is numbered, so a chain of L pages takes about log2(L) joins, not L.  Each
     round is checkpointed to the shared checkpoint folder to keep lineage short.
     """
-    links = page_links(log)
+    links = materialize(page_links(log))
     firsts = links.groupBy("run_id").agg(F.min_by(F.struct("fetch_seq", "ok"), "fetch_seq").alias("f"))
     reached = firsts.where("f.ok").select(
         "run_id", F.col("f.fetch_seq").alias("fetch_seq"), F.lit(1).alias("position")

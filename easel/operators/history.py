@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from easel.operators.changes import ACCEPTED, label_versions, stored_state
 from easel.operators.ordering import prior_aggregate
 from easel.schemas import VERSION_FIELDS
+from easel.session import materialize
 
 UNTRACKED = ("id", "created_at", "updated_at")
 
@@ -23,7 +24,7 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     accepted = label_versions(catalog, changes).where(F.col("label").isin(*ACCEPTED)).select(
         "id", "seq", F.col("ts").alias("valid_from")
     )
-    states = stored.unionByName(accepted)
+    states = materialize(stored.unionByName(accepted))
     numbered = prior_aggregate(states, ["id"], "seq", F.lit(1), "_before", how="sum")
     nexts = prior_aggregate(
         numbered, ["id"], "seq", F.struct("seq", "valid_from"), "_next", how="min", following=True
@@ -69,6 +70,7 @@ def changed_fields_summary(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     events = base_events.select("id", "seq", "is_update", "e.field", "e.value", F.lit(False).alias("carried")).unionByName(
         version_events.select("id", "seq", "is_update", "e.field", "e.value", "e.carried")
     )
+    events = materialize(events)
     with_prev = prior_aggregate(events, ["id", "field"], "seq", F.struct("seq", "value"), "_prev", how="max")
     updates = with_prev.where(F.col("is_update") & F.col("carried"))
     return updates.groupBy("field").agg(

@@ -9,7 +9,9 @@ The two helpers here split a hot key first:
   chunk borders.
 * ``rank_within`` — the 0-based rank of each row inside its group.  The data is range
   partitioned on (group, order), so a hot group spans many tasks; per-task counts are
-  turned into offsets through a table with one row per (task, group).
+  turned into offsets through a table with one row per (task, group).  The ranked
+  rows are materialized once, so the counts and the final join read the same
+  partition assignment.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from easel.session import materialize
+
 DEFAULT_CHUNK = 1 << 20
 
 _AGGS = {"max": F.max, "min": F.min, "sum": F.sum}
@@ -85,10 +89,10 @@ def rank_within(
     groups, order = list(groups), list(order)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in groups + order])
     tagged = ranged.withColumn("_part", F.spark_partition_id())
-    local = tagged.withColumn(
+    local = materialize(tagged.withColumn(
         "_local",
         F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)) - 1,
-    )
+    ))
     counts = (
         local.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
         .withColumn(
