@@ -120,6 +120,21 @@ def changed_artworks(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def catalog_staleness(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per category of the stored (lowest-seq) rows: stored ids, and those with a valid
+    feed version strictly newer than the stored row (an invalid stored instant counts
+    as older), i.e. how far the catalogue lags the feed before the next sync."""
+    valid = validate_versions(changes).where(F.col("reason").isNull())
+    newest = valid.groupBy("id").agg(F.max("ts").alias("_newest"))
+    stored = catalog.groupBy("id").agg(F.min_by(F.struct("category", "updated_at"), "seq").alias("r")).select(
+        "id", F.col("r.category").alias("category"), parse_instant("r.updated_at").alias("_stored_ts")
+    )
+    behind = newest["_newest"].isNotNull() & (F.col("_stored_ts").isNull() | (newest["_newest"] > F.col("_stored_ts")))
+    return stored.join(newest, "id", "left").groupBy("category").agg(
+        F.count(F.lit(1)).alias("artworks"), F.count_if(behind).alias("behind"),
+    ).withColumn("behind_share", (F.col("behind") / F.col("artworks")).cast("double"))
+
+
 def latest_version_per_id(changes: DataFrame) -> DataFrame:
     """The newest valid version of every id; among equal instants the lowest seq."""
     valid = validate_versions(changes).where(F.col("reason").isNull())

@@ -22,6 +22,17 @@ def fetch_failure_summary(log: DataFrame) -> DataFrame:
     )
 
 
+def attempt_outcomes(log: DataFrame) -> DataFrame:
+    """Per request kind and attempt number: attempts logged, successes and their rate.
+
+    Shows whether later retries still pay off, for tuning the retry policy.
+    """
+    attempts = log.dropDuplicates(["fetch_seq", "attempt"])
+    return attempts.groupBy("kind", "attempt").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("status") == 200).alias("successes")
+    ).withColumn("success_rate", (F.col("successes") / F.col("attempts")).cast("double"))
+
+
 def malformed_responses(log: DataFrame) -> DataFrame:
     """Successful requests whose chosen body is not valid JSON: the quarantine list."""
     return successful_bodies(log).where(~F.col("parses")).select(

@@ -59,6 +59,11 @@ def fetch_failure_summary(spark: SparkSession, base: str) -> DataFrame:
     return crawl.fetch_failure_summary(_log(spark, base))
 
 
+def attempt_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Success rate of each attempt number per request kind."""
+    return crawl.attempt_outcomes(_log(spark, base))
+
+
 def malformed_responses(spark: SparkSession, base: str) -> DataFrame:
     """Successful responses whose body is not valid JSON."""
     return crawl.malformed_responses(_log(spark, base))
@@ -120,3 +125,10 @@ MALFORMED_RESPONSES_SQL = _REQUESTS + """
 SELECT run_id, fetch_seq, kind, url, CAST(length(body) AS INTEGER) AS body_chars
 FROM q WHERE used_attempt IS NOT NULL AND NOT coalesce(json_valid(body), false)
 """
+
+ATTEMPT_OUTCOMES_SQL = """
+WITH d AS (SELECT DISTINCT ON (fetch_seq, attempt) * FROM responses)
+SELECT kind, attempt, count(*) AS attempts, count(*) FILTER (WHERE status = 200) AS successes,
+       CAST(count(*) FILTER (WHERE status = 200) AS DOUBLE) / count(*) AS success_rate
+FROM d GROUP BY kind, attempt
+"""

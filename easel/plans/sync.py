@@ -43,6 +43,11 @@ def latest_version_per_id(spark: SparkSession, base: str) -> DataFrame:
     return ch.latest_version_per_id(tables.artwork_changes(spark, base))
 
 
+def catalog_staleness(spark: SparkSession, base: str) -> DataFrame:
+    """Per category: stored artworks and those the change feed would update."""
+    return ch.catalog_staleness(*_inputs(spark, base))
+
+
 def sync_change_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per sync batch: label counts."""
     return ch.sync_change_summary(*_inputs(spark, base))
@@ -143,3 +148,14 @@ SELECT batch_id, count(*) FILTER (WHERE label = 'insert') AS inserts, count(*) F
        count(*) FILTER (WHERE label = 'reject') AS rejects
 FROM labelled GROUP BY batch_id
 """
+
+CATALOG_STALENESS_SQL = _VERSIONS + """,
+newest AS (SELECT id, max(ts) AS newest FROM c WHERE reason IS NULL GROUP BY id),
+rows AS (SELECT id, category, {stored} AS stored_ts FROM artworks
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1)
+SELECT category, count(*) AS artworks,
+       count(*) FILTER (WHERE newest IS NOT NULL AND (stored_ts IS NULL OR newest > stored_ts)) AS behind,
+       CAST(count(*) FILTER (WHERE newest IS NOT NULL AND (stored_ts IS NULL OR newest > stored_ts)) AS DOUBLE)
+         / count(*) AS behind_share
+FROM rows LEFT JOIN newest USING (id) GROUP BY category
+""".replace("{stored}", _instant_sql("updated_at"))
