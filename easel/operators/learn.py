@@ -32,7 +32,7 @@ def _words(df: DataFrame) -> DataFrame:
     return df.withColumn("words", F.concat(tagged("medium", "m:"), tagged("title", "t:"), medium_phrase))
 
 
-def category_pipeline() -> Pipeline:
+def category_estimator() -> Pipeline:
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14)
     lr = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial")
@@ -48,7 +48,7 @@ def infer_category(rep: DataFrame, model_dir: str) -> tuple[DataFrame, float]:
     labelled = rows.where(F.col("category").isNotNull())
     bucket = F.pmod(F.xxhash64("id"), F.lit(HOLDOUT_BUCKETS))
     train, held = labelled.where(bucket != 0), labelled.where(bucket == 0)
-    model = category_pipeline().fit(train)
+    model = category_estimator().fit(train)
     labels = model.stages[0].labelsArray[0]
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     scored = back.transform(model.transform(held))
