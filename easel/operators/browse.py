@@ -187,27 +187,30 @@ def _request_errors(requests: DataFrame) -> DataFrame:
 
 
 def _period_matches(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Rows per distinct (lo, hi) text range, as a broadcast range join.
+    """Rows per distinct (lo, hi) text range.
 
-    The broadcast side is the distinct period filters of the request table, never
-    the catalogue; it is counted first, and split into rounds beyond the limit.
+    The range condition is evaluated against the distinct date texts only, not the
+    rows: the distinct period filters (counted first, split into rounds beyond the
+    broadcast limit) meet the distinct dates in a broadcast range join, and the hits
+    return to the rows by an equi-join on ``date``.
     """
     periods = periods.select("value", "lo", "hi").distinct()
     n = periods.count()
-    dated = df.select("id", "seq", "date").where(F.col("date").isNotNull())
+    dates = df.select("date").where(F.col("date").isNotNull()).distinct()
     if n <= PERIOD_BROADCAST_LIMIT:
         rounds = [periods]
     else:
         k = -(-n // PERIOD_BROADCAST_LIMIT)
         tagged = periods.withColumn("_round", F.pmod(F.xxhash64("value"), F.lit(k)))
         rounds = [tagged.where(F.col("_round") == i).drop("_round") for i in range(k)]
-    out = None
+    hits = None
     for part in rounds:
-        joined = dated.join(
+        joined = dates.join(
             F.broadcast(part), (F.col("date") >= F.col("lo")) & (F.col("date") <= F.col("hi"))
-        ).select(F.lit("period").alias("facet"), "value", "id", "seq")
-        out = joined if out is None else out.unionByName(joined)
-    return out
+        ).select("value", "date")
+        hits = joined if hits is None else hits.unionByName(joined)
+    rows = df.select("id", "seq", "date").where(F.col("date").isNotNull())
+    return rows.join(hits, "date").select(F.lit("period").alias("facet"), "value", "id", "seq")
 
 
 def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
