@@ -14,13 +14,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(app: str = "easel", master: str | None = None, partitions: int = 8) -> SparkSession:
-    """A session with adaptive execution on; ``master`` is only for local use."""
+def build_session(app: str = "easel", master: str | None = None, partitions: int = 400) -> SparkSession:
+    """A session with adaptive execution on; ``master`` is only for local use.
+
+    ``partitions`` is the shuffle partition count before adaptive coalescing: size it
+    so a partition of the largest shuffle fits an executor core's memory (about 128 MB
+    per partition is the advisory target).
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 << 20))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.ui.enabled", "false")
