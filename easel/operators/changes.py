@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from easel.functions import parse_instant
-from easel.operators.ordering import prior_aggregate
+from easel.operators.ordering import DEFAULT_CHUNK, prior_aggregate
 from easel.schemas import CATALOG_COLUMNS, VERSION_FIELDS
 from easel.session import materialize
 
@@ -56,15 +56,18 @@ def stored_state(catalog: DataFrame) -> DataFrame:
     ).select("id", "base_seq", parse_instant("_stored_text").alias("stored_ts"))
 
 
-def label_versions(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+def label_versions(catalog: DataFrame, changes: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Every distinct version with its label, keeping all version columns.
 
     Adds ts, reason, label, base_seq (null for ids not stored) and stored_ts.
+    ``chunk`` is the seq width of one running-maximum chunk: dense seqs keep the
+    default; sparse ones (``fetch_seq * 1000000 + position``) need a wider chunk so a
+    hot id's chunks stay few.
     """
     versions = materialize(validate_versions(changes))
     valid = versions.where(F.col("reason").isNull())
     state = stored_state(catalog)
-    with_prev = prior_aggregate(valid, ["id"], "seq", "ts", "_prev", how="max")
+    with_prev = prior_aggregate(valid, ["id"], "seq", "ts", "_prev", how="max", chunk=chunk)
     joined = with_prev.join(state, "id", "left")
     current = F.greatest(F.col("stored_ts"), F.col("_prev"))
     label = (

@@ -22,6 +22,10 @@ from easel.sources import sinks
 from easel.sources.responses import artists_of, page_elements, parsed_bodies, typed_elements
 from easel.streaming.buckets import DEFAULT_BUCKETS, BucketedStore, bucket_of, drain
 
+# Versions from the log are numbered fetch_seq * 1000000 + position: chunk about a
+# thousand pages together when computing running maxima.
+LOG_SEQ_CHUNK = SEQ_STRIDE * 1024
+
 PLURAL = {"insert": "inserts", "update": "updates", "same": "same", "stale": "stale", "reject": "rejects"}
 
 
@@ -187,7 +191,7 @@ def sync_from_log_stream(spark: SparkSession, log: DataFrame, catalog: DataFrame
         store.advance("versions", batch_id, touched, fresh)
         versions = store.latest("versions").where(F.col("_ib").isin(touched_ids)).drop("_bucket", "_ib")
         base = tagged.where(F.col("_bucket").isin(touched_ids)).drop("_bucket")
-        labelled = label_versions(base, versions)
+        labelled = label_versions(base, versions, chunk=LOG_SEQ_CHUNK)
         merged = merge_versions(base, labelled.where(F.col("label").isin(*ACCEPTED)))
         store.advance("catalog", batch_id, touched_ids,
                       merged.withColumn("_bucket", bucket_of(F.col("id"), buckets)), initial=tagged)
