@@ -28,8 +28,8 @@ def is_json(c: Column | str) -> Column:
 
 
 def json_keys(c: Column | str) -> Column:
-    """Top-level keys of a JSON object, sorted; null when the text is not an object."""
-    return F.array_sort(F.json_object_keys(_col(c)))
+    """Distinct top-level keys of a JSON object, sorted; null when not an object."""
+    return F.array_sort(F.array_distinct(F.json_object_keys(_col(c))))
 
 
 def has_key(raw: Column | str, key: str) -> Column:
