@@ -6,6 +6,10 @@ skip other buckets' row groups.  The job then recomputes its output only for the
 buckets the batch touched, from everything landed in those buckets, and writes a new
 snapshot ``<name>/<batch>-<attempt>`` keeping the untouched buckets of the last one.
 
+Every ``segment_every`` batches the batch folders landed since the last segment are
+merged into one segment, so the folders a batch reads grow with the number of
+segments, not of batches.
+
 A write never replaces anything: each attempt writes a folder of its own, and
 readers use, per batch id, the first attempt that completed (``_SUCCESS``).  So a
 batch replayed after a failure (same id, from the streaming checkpoint) reuses what
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from easel.sources.sinks import is_complete, list_folders
 
 DEFAULT_BUCKETS = 64
+DEFAULT_SEGMENT = 16
 
 
 def bucket_of(key: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -34,8 +39,9 @@ class BucketedStore:
     """Landing area and snapshots of one streaming job under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: Callable[[], Column],
-                 buckets: int = DEFAULT_BUCKETS):
+                 buckets: int = DEFAULT_BUCKETS, segment_every: int = DEFAULT_SEGMENT):
         self.spark, self.root, self.schema, self.key, self.buckets = spark, root.rstrip("/"), schema, key, buckets
+        self.segment_every = segment_every
 
     # ---- folders ----------------------------------------------------------------
 
@@ -67,12 +73,37 @@ class BucketedStore:
         landed = self.spark.read.schema(f"{self.schema}, _bucket INT").parquet(folder)
         return sorted(r[0] for r in landed.select("_bucket").distinct().collect())
 
+    def _sources(self) -> list[str]:
+        """Folders that hold every landed row once: segments, then later batches."""
+        segments = self._finished(f"{self.root}/segments")
+        covered = max(segments) if segments else -1
+        batches = self._finished(f"{self.root}/landed")
+        return list(segments.values()) + [f for b, f in sorted(batches.items()) if b > covered]
+
     def landed(self, buckets: list[int]) -> DataFrame:
         """Every landed row of the given buckets, across all batches."""
-        folders = list(self._finished(f"{self.root}/landed").values())
-        frame = self.spark.read.schema(f"{self.schema}, _bucket INT").parquet(*folders)
+        frame = self.spark.read.schema(f"{self.schema}, _bucket INT").parquet(*self._sources())
         return frame.where(F.col("_bucket").isin(buckets))
 
+    def seal(self, batch_id: int) -> None:
+        """Every ``segment_every`` batches, merge the batch folders landed since the last
+        segment into one segment, so readers open a few segments instead of one folder
+        per batch.  Each segment covers a disjoint run of batches."""
+        if (batch_id + 1) % self.segment_every:
+            return
+        segments = self._finished(f"{self.root}/segments")
+        if batch_id in segments:
+            return
+        covered = max(segments) if segments else -1
+        batches = self._finished(f"{self.root}/landed")
+        folders = [f for b, f in sorted(batches.items()) if covered < b <= batch_id]
+        if not folders:
+            return
+        rows = self.spark.read.schema(f"{self.schema}, _bucket INT").parquet(*folders)
+        rows.sortWithinPartitions("_bucket").write.mode("errorifexists").parquet(
+            self._attempt(f"{self.root}/segments", batch_id)
+        )
+
     # ---- snapshots --------------------------------------------------------------
 
     def done(self, name: str, batch_id: int) -> bool:

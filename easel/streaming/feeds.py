@@ -54,6 +54,7 @@ def run_change_feed(spark: SparkSession, feed: DataFrame, catalog: DataFrame, ro
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.land(batch, batch_id)
+        store.seal(batch_id)
         if not touched:
             return
         versions = store.landed(touched).drop("_bucket")
@@ -116,6 +117,7 @@ def run_audit_stream(spark: SparkSession, log: DataFrame, root: str, buckets: in
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.land(batch, batch_id)
+        store.seal(batch_id)
         if touched:
             audit = crawl_ops.audit_page_chain(store.landed(touched).drop("_bucket"))
             store.advance("audit", batch_id, touched, audit.withColumn("_bucket", bucket_of(F.col("run_id"), buckets)))
@@ -139,6 +141,7 @@ def fetch_failures_stream(spark: SparkSession, log: DataFrame, root: str, bucket
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.land(batch, batch_id)
+        store.seal(batch_id)
         if touched:
             rows = store.landed(touched).dropDuplicates(["fetch_seq", "attempt"])
             counts = rows.groupBy("kind", _hour().alias("hour")).agg(
@@ -177,6 +180,7 @@ def sync_from_log_stream(spark: SparkSession, log: DataFrame, catalog: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.land(batch, batch_id)
+        store.seal(batch_id)
         if not touched:
             return
         before = store.latest("versions")
@@ -217,6 +221,7 @@ def load_stream(spark: SparkSession, log: DataFrame, root: str, buckets: int = D
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.land(batch, batch_id)
+        store.seal(batch_id)
         if not touched:
             return
         landed = store.landed(touched).drop("_bucket")

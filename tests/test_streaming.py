@@ -122,3 +122,22 @@ def test_sync_from_log_stream_equals_batch(spark, scratch, inputs):
     labelled = ch.label_versions(catalog, versions)
     expected = ch.merge_versions(catalog, labelled.where(labelled.label.isin(*ch.ACCEPTED)))
     assert _bag(got, CATALOG_COLUMNS) == _bag(expected, CATALOG_COLUMNS)
+
+
+def test_segments_cover_every_landed_row_once(spark, scratch):
+    from easel.streaming.buckets import BucketedStore
+
+    from pyspark.sql import functions as F
+
+    store = BucketedStore(spark, os.path.join(scratch, "segmented"), "k BIGINT, v STRING",
+                          lambda: F.col("k"), buckets=4, segment_every=2)
+    expected = []
+    for batch_id in range(5):
+        rows = [(batch_id * 10 + i, f"v{batch_id}") for i in range(3)]
+        expected += rows
+        store.land(spark.createDataFrame(rows, "k BIGINT, v STRING"), batch_id)
+        store.seal(batch_id)
+    store.land(spark.createDataFrame([(0, "again")], "k BIGINT, v STRING"), 1)
+    got = sorted(tuple(r) for r in store.landed(list(range(4))).select("k", "v").collect())
+    assert got == sorted(expected)
+    assert len(store._sources()) == 3
