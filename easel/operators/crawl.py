@@ -89,29 +89,27 @@ def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     List ranking by pointer doubling: after round k every page within 2^k steps of the
     start is numbered, so a chain of L pages takes about log2(L) joins, not L.  Each
-    round is checkpointed to the shared checkpoint folder to keep lineage short.
+    round is written as a table under the shared checkpoint folder to keep lineage short.
     """
     links = materialize(page_links(log))
     firsts = links.groupBy("run_id").agg(F.min_by(F.struct("fetch_seq", "ok"), "fetch_seq").alias("f"))
-    reached = firsts.where("f.ok").select(
+    reached = materialize(firsts.where("f.ok").select(
         "run_id", F.col("f.fetch_seq").alias("fetch_seq"), F.lit(1).alias("position")
-    ).checkpoint()
-    jump = chain_successors(log).select("node", "nxt").checkpoint()
+    ))
+    jump = materialize(chain_successors(log).select("node", "nxt"))
     step = 1
     for _ in range(max_rounds):
         # Pages at positions 1..step are known; one jump of `step` reaches step+1..2*step.
         advanced = reached.join(jump, reached["fetch_seq"] == jump["node"]).select(
             "run_id", F.col("nxt").alias("fetch_seq"), (F.col("position") + step).alias("position")
         )
-        advanced = advanced.checkpoint()
+        advanced = materialize(advanced)
         if advanced.isEmpty():
             break
-        reached = reached.unionByName(advanced).checkpoint()
+        reached = materialize(reached.unionByName(advanced))
         ahead = jump.select(F.col("node").alias("_mid"), F.col("nxt").alias("_far"))
-        jump = (
-            jump.join(ahead, jump["nxt"] == ahead["_mid"])
-            .select("node", F.col("_far").alias("nxt"))
-            .checkpoint()
+        jump = materialize(
+            jump.join(ahead, jump["nxt"] == ahead["_mid"]).select("node", F.col("_far").alias("nxt"))
         )
         step *= 2
     urls = links.select("fetch_seq", "url")

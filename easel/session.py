@@ -61,7 +61,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage, writing it under the shared checkpoint
-    folder; later branches of a plan read it instead of recomputing it."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once as a Parquet table under the shared checkpoint folder and
+    read it back.  Later branches read the table instead of recomputing the plan, its
+    lineage is cut, and the planner sees its real size (a small result can then be
+    broadcast).  Each call writes a new folder; nothing is overwritten."""
+    spark = df.sparkSession
+    folder = new_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
