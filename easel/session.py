@@ -60,12 +60,34 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+_STAGED: list[str] = []
+
+
 def materialize(df):
     """Compute ``df`` once as a Parquet table under the shared checkpoint folder and
     read it back.  Later branches read the table instead of recomputing the plan, its
     lineage is cut, and the planner sees its real size (a small result can then be
-    broadcast).  Each call writes a new folder; nothing is overwritten."""
+    broadcast).  Each call writes a new folder; nothing is overwritten.  The folder is
+    recorded so that ``release_stages`` can remove it once its results are used."""
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
     df.write.mode("errorifexists").parquet(folder)
+    _STAGED.append(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def release_stages(spark: SparkSession) -> int:
+    """Delete the staged tables this process wrote; returns how many were removed.
+
+    Call it only after every DataFrame built from them has been consumed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _STAGED:
+        path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            fs.delete(path, True)
+            removed += 1
+    return removed

@@ -105,3 +105,12 @@ def test_dedupe_keeps_lowest_seq(spark, data_root, scratch):
         if r.id not in lowest or r.seq < lowest[r.id]:
             lowest[r.id] = r.seq
     assert {r.id: r.seq for r in got} == lowest
+
+
+def test_release_stages_removes_only_staged_tables(spark, scratch):
+    from easel.session import materialize, release_stages
+
+    df = materialize(spark.range(5))
+    assert df.count() == 5
+    assert release_stages(spark) >= 1
+    assert release_stages(spark) == 0
