@@ -89,7 +89,8 @@ def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     List ranking by pointer doubling: after round k every page within 2^k steps of the
     start is numbered, so a chain of L pages takes about log2(L) joins, not L.  Each
-    round is written as a table under the shared checkpoint folder to keep lineage short.
+    round's new pages and doubled jumps are written as tables under the shared
+    checkpoint folder, so lineage stays a shallow union of those tables.
     """
     links = materialize(page_links(log))
     firsts = links.groupBy("run_id").agg(F.min_by(F.struct("fetch_seq", "ok"), "fetch_seq").alias("f"))
@@ -106,7 +107,7 @@ def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
         advanced = materialize(advanced)
         if advanced.isEmpty():
             break
-        reached = materialize(reached.unionByName(advanced))
+        reached = reached.unionByName(advanced)
         ahead = jump.select(F.col("node").alias("_mid"), F.col("nxt").alias("_far"))
         jump = materialize(
             jump.join(ahead, jump["nxt"] == ahead["_mid"]).select("node", F.col("_far").alias("nxt"))
