@@ -2,8 +2,9 @@
 
 Each distinct id is represented by its lowest-seq row.  Labelled rows (a non-empty
 category) are split by a hash of the id: a fifth is held out, the rest trains a
-multinomial logistic regression over hashed word features.  The fitted pipeline is
-saved for reuse and the held-out accuracy is written beside it.
+multinomial naive Bayes model over hashed word counts, which fits in one aggregation
+pass over the training rows.  The fitted model is saved for reuse and the held-out
+accuracy is written beside it.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,8 @@ def _words(df: DataFrame) -> DataFrame:
 def category_estimator() -> Pipeline:
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14)
-    lr = LogisticRegression(maxIter=60, regParam=0.001, family="multinomial")
-    return Pipeline(stages=[indexer, tf, lr])
+    bayes = NaiveBayes(modelType="multinomial", smoothing=0.5)
+    return Pipeline(stages=[indexer, tf, bayes])
 
 
 def infer_category(rep: DataFrame, model_dir: str) -> tuple[DataFrame, float]:
