@@ -126,3 +126,44 @@ def test_changed_fields_match_fold(feed):
             row[k] = v[k]
     got = {r.field: (r.carried, r.changed) for r in history.changed_fields_summary(catalog, changes).collect()}
     assert got == {k: (carried[k], changed[k]) for k in carried}
+
+
+def test_upsert_rules_on_made_up_versions(spark):
+    from easel.schemas import ARTWORKS_DDL
+
+    def day(d):
+        return f"2024-01-0{d}T00:00:00Z"
+
+    cat_schema = struct_type(ARTWORKS_DDL)
+    chg_schema = struct_type(CHANGES_DDL)
+    blank_c = {f.name: None for f in cat_schema.fields}
+    blank_v = {f.name: None for f in chg_schema.fields}
+    # Made-up catalogue: every id but u4 stored at day 2 with title A and medium M.
+    stored = [dict(blank_c, id=i, seq=n, title="A", medium="M", created_at=day(1), updated_at=day(2),
+                   present=["created_at", "id", "medium", "title", "updated_at"])
+              for n, i in enumerate(["u1", "u2", "u3", "u5", "u6", "u7"], 1)]
+    versions = []
+
+    def version(i, d, **fields):
+        seq = 100 + len(versions)
+        keys = ["id", "created_at", "updated_at", *fields]
+        versions.append(dict(blank_v, seq=seq, batch_id="b", id=i, created_at=day(1), updated_at=day(d),
+                             present=keys, **fields))
+
+    version("u1", 3, title="B")
+    version("u2", 2, title="B")
+    version("u3", 1, title="B")
+    version("u4", 1, title="B")
+    version("u4", 1, title="C")
+    version("u5", 3, medium=None)
+    version("u6", 3, medium="N")
+    version("u6", 5, title="C")
+    version("u6", 4, medium="O")
+    snapshot, rejects = ch.upsert_catalog(spark.createDataFrame(stored, cat_schema),
+                                          spark.createDataFrame(versions, chg_schema))
+    got = {r.id: (r.updated_at[8:10], r.title, r.medium) for r in snapshot.collect()}
+    assert got == {
+        "u1": ("03", "B", "M"), "u2": ("02", "A", "M"), "u3": ("02", "A", "M"), "u4": ("01", "B", None),
+        "u5": ("03", "A", None), "u6": ("05", "C", "N"), "u7": ("02", "A", "M"),
+    }
+    assert rejects.count() == 0
