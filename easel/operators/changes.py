@@ -146,14 +146,18 @@ def latest_version_per_id(changes: DataFrame) -> DataFrame:
     ).select("id", "v.seq", "v.ts", "v.batch_id")
 
 
-def merge_versions(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
+def merge_versions(catalog: DataFrame, accepted: DataFrame, stage: bool = True) -> DataFrame:
     """Apply accepted versions to the catalogue; returns the whole new snapshot.
 
     ``accepted`` holds versions labelled insert or update, with their present lists.
-    Stored rows other than an id's lowest-seq copy pass through unchanged.
+    Stored rows other than an id's lowest-seq copy pass through unchanged.  The
+    versions are read twice, so they are staged once unless ``stage`` is False
+    (when they already come from a written table).
     """
     fields = [f for f in VERSION_FIELDS if f != "id"]
-    accepted = materialize(accepted.select(*VERSION_FIELDS, "seq", "present"))
+    accepted = accepted.select(*VERSION_FIELDS, "seq", "present")
+    if stage:
+        accepted = materialize(accepted)
     sets = [
         F.max_by(F.struct(F.col(f).alias("v")), F.when(F.array_contains("present", f), F.col("seq"))).alias(f"_set_{f}")
         for f in fields
@@ -198,11 +202,11 @@ def merge_versions(catalog: DataFrame, accepted: DataFrame) -> DataFrame:
     return kept.unionByName(inserted)
 
 
-def upsert_from_labels(catalog: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_from_labels(catalog: DataFrame, labelled: DataFrame, stage: bool = True) -> tuple[DataFrame, DataFrame]:
     """The new snapshot and the rejected versions, from already labelled versions."""
     accepted = labelled.where(F.col("label").isin(*ACCEPTED))
     rejects = labelled.where(F.col("label") == "reject").select("seq", "batch_id", "id", "updated_at", "reason")
-    return merge_versions(catalog, accepted), rejects
+    return merge_versions(catalog, accepted, stage=stage), rejects
 
 
 def upsert_catalog(catalog: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -64,7 +64,7 @@ def sync_catalog_to(catalog: DataFrame, changes: DataFrame, out: str) -> dict[st
     spark = catalog.sparkSession
     sinks.write_snapshot(ch.label_versions(catalog, changes), f"{out}/labels")
     labelled = spark.read.parquet(f"{out}/labels")
-    snapshot, rejects = ch.upsert_from_labels(catalog, labelled)
+    snapshot, rejects = ch.upsert_from_labels(catalog, labelled, stage=False)
     rejected = sinks.write_snapshot(rejects, f"{out}/quarantine")
     rows = sinks.write_snapshot(snapshot, f"{out}/snapshot")
     log.info("sync wrote %d rows, quarantined %d versions", rows, rejected)

@@ -167,3 +167,18 @@ def test_upsert_rules_on_made_up_versions(spark):
         "u5": ("03", "A", None), "u6": ("05", "C", "N"), "u7": ("02", "A", "M"),
     }
     assert rejects.count() == 0
+
+
+def test_sync_job_writes_snapshot_and_quarantine(spark, data_root, scratch):
+    import os
+
+    from easel.plans import sync as sync_job
+
+    base = os.path.join(data_root, "odd")
+    catalog, changes = tables.artworks(spark, base), tables.artwork_changes(spark, base)
+    out = os.path.join(scratch, "sync")
+    written = sync_job.sync_catalog(spark, base, out=out)
+    expected, _ = ch.upsert_catalog(catalog, changes)
+    assert sorted(map(str, written.collect())) == sorted(map(str, expected.collect()))
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, ch.reject_bad_versions(changes).collect()))
