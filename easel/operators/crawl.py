@@ -33,9 +33,10 @@ def attempt_outcomes(log: DataFrame) -> DataFrame:
     ).withColumn("success_rate", (F.col("successes") / F.col("attempts")).cast("double"))
 
 
-def malformed_responses(log: DataFrame) -> DataFrame:
+def malformed_responses(log: DataFrame, bodies: DataFrame | None = None) -> DataFrame:
     """Successful requests whose chosen body is not valid JSON: the quarantine list."""
-    return successful_bodies(log).where(~F.col("parses")).select(
+    resolved = bodies if bodies is not None else successful_bodies(log)
+    return resolved.where(~F.col("parses")).select(
         "run_id", "fetch_seq", "kind", "url", F.length("body").cast("int").alias("body_chars")
     )
 

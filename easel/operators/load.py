@@ -26,12 +26,12 @@ def extra_fields(elem: Column) -> Column:
     return extra_text(elem, DOCUMENT_FIELDS)
 
 
-def artwork_rows(log: DataFrame) -> DataFrame:
+def artwork_rows(log: DataFrame, bodies: DataFrame | None = None) -> DataFrame:
     """Catalogue rows of every page element, before enrichment (artists null).
 
     Adds ``run_id`` and ``artists_href`` for the enrichment join.
     """
-    rows = typed_elements(page_elements(log))
+    rows = typed_elements(page_elements(log, bodies))
     return rows.select(
         "run_id",
         F.col("_links.artists.href").alias("artists_href"),
@@ -70,10 +70,13 @@ def attach_artists(rows: DataFrame, artist_pages: DataFrame, by_run: bool = True
     return joined.select(*out, matched.alias("enriched"))
 
 
-def load_rows(log: DataFrame) -> DataFrame:
-    """Catalogue rows of a full load: every page element, enriched from its own crawl."""
-    rows = artwork_rows(log)
-    pages = ingest_artist_pages(log, per_run=True)
+def load_rows(log: DataFrame, bodies: DataFrame | None = None) -> DataFrame:
+    """Catalogue rows of a full load: every page element, enriched from its own crawl.
+
+    ``bodies`` may hold the log's successful bodies, already resolved.
+    """
+    rows = artwork_rows(log, bodies)
+    pages = ingest_artist_pages(log, per_run=True, bodies=bodies)
     return attach_artists(rows, pages, by_run=True).drop("enriched")
 
 

@@ -10,8 +10,9 @@ from easel.operators import crawl
 from easel.operators.browse import project_artwork
 from easel.operators.load import enrich_catalog, load_rows
 from easel.schemas import ARTWORKS_DDL, CATALOG_COLUMNS, CREDITS, DIMENSIONS, SERVED_LINKS
-from easel.session import new_folder
+from easel.session import materialize, new_folder
 from easel.sources import sinks, tables
+from easel.sources.responses import successful_bodies
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,14 @@ SERVED_DDL = (
 def load_catalog_from(log_df: DataFrame, catalog_path: str, quarantine_path: str) -> int:
     """Append every element of the landed pages to a catalogue folder, enriched.
 
-    200 bodies that are not valid JSON are written to ``quarantine_path`` first.
+    200 bodies that are not valid JSON are written to ``quarantine_path`` first.  The
+    log's retries are resolved once, and the quarantine, the pages and the artists
+    responses all read that one table.
     Returns the number of rows appended (0 for an empty load).
     """
-    sinks.write_snapshot(crawl.malformed_responses(log_df), quarantine_path)
-    appended = sinks.bulk_append(load_rows(log_df).select(*CATALOG_COLUMNS), catalog_path)
+    bodies = materialize(successful_bodies(log_df))
+    sinks.write_snapshot(crawl.malformed_responses(log_df, bodies), quarantine_path)
+    appended = sinks.bulk_append(load_rows(log_df, bodies).select(*CATALOG_COLUMNS), catalog_path)
     log.info("appended %d artworks to %s", appended, catalog_path)
     return appended
 

@@ -85,8 +85,14 @@ def successful_bodies(log: DataFrame, kinds: Iterable[str] | None = None) -> Dat
     )
 
 
-def parsed_bodies(log: DataFrame, kind: str) -> DataFrame:
-    """Successful requests of one kind whose body is valid JSON."""
+def parsed_bodies(log: DataFrame, kind: str, bodies: DataFrame | None = None) -> DataFrame:
+    """Successful requests of one kind whose body is valid JSON.
+
+    ``bodies`` may hold ``successful_bodies`` already resolved, so several readers
+    of one log share a single resolution.
+    """
+    if bodies is not None:
+        return bodies.where((F.col("kind") == kind) & F.col("parses")).drop("parses")
     return successful_bodies(log, [kind]).where("parses").drop("parses")
 
 
@@ -104,12 +110,12 @@ def latest_per(bodies: DataFrame, key: Column | str, name: str = "key") -> DataF
 # ---- artwork pages --------------------------------------------------------------
 
 
-def page_elements(log: DataFrame) -> DataFrame:
+def page_elements(log: DataFrame, bodies: DataFrame | None = None) -> DataFrame:
     """One row per element of ``_embedded.artworks`` of every parseable page, in order.
 
     Columns: run_id, fetch_seq, url, pos, elem (the element's raw JSON text).
     """
-    pages = parsed_bodies(log, "artworks")
+    pages = parsed_bodies(log, "artworks", bodies)
     return pages.select(
         "run_id", "fetch_seq", "url",
         F.posexplode(F.from_json("body", PAGE_BODY).getField("_embedded").getField("artworks")),
@@ -179,15 +185,15 @@ def artists_of(body: Column) -> Column:
     return F.coalesce(reduce_credits(raw), F.array().cast(CREDITS))
 
 
-def ingest_artist_pages(log: DataFrame, per_run: bool = False) -> DataFrame:
+def ingest_artist_pages(log: DataFrame, per_run: bool = False, bodies: DataFrame | None = None) -> DataFrame:
     """One ordered credit list per artists URL, from its latest parseable response.
 
     Columns: [run_id,] url, fetch_seq, artists.  With ``per_run`` the latest response
     is chosen per (run_id, url), as a load attaches credits from its own crawl.
     """
-    bodies = parsed_bodies(log, "artists")
+    parsed = parsed_bodies(log, "artists", bodies)
     key = F.struct("run_id", "url") if per_run else F.col("url")
-    latest = latest_per(bodies, key, "_key").drop("_key")
+    latest = latest_per(parsed, key, "_key").drop("_key")
     cols = (["run_id"] if per_run else []) + ["url", "fetch_seq"]
     return latest.select(*cols, artists_of(F.col("body")).alias("artists"))
 
