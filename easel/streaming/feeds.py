@@ -19,7 +19,8 @@ from easel.operators.changes import ACCEPTED, label_versions, merge_versions
 from easel.operators.load import SEQ_STRIDE, artwork_rows, attach_artists
 from easel.schemas import ARTWORKS_DDL, CATALOG_COLUMNS, CHANGES_DDL, RESPONSES_DDL, VERSION_FIELDS
 from easel.sources import sinks
-from easel.sources.responses import artists_of, page_elements, parsed_bodies, typed_elements
+from easel.session import materialize
+from easel.sources.responses import artists_of, page_elements, parsed_bodies, successful_bodies, typed_elements
 from easel.streaming.buckets import DEFAULT_BUCKETS, BucketedStore, bucket_of, drain
 
 # Versions from the log are numbered fetch_seq * 1000000 + position: chunk about a
@@ -225,13 +226,14 @@ def load_stream(spark: SparkSession, log: DataFrame, root: str, buckets: int = D
         if not touched:
             return
         landed = store.landed(touched).drop("_bucket")
+        bodies = materialize(successful_bodies(landed))
         if not store.done("quarantine", batch_id):
             own = batch.select("fetch_seq").distinct()
-            bad = crawl_ops.malformed_responses(landed).join(own, "fetch_seq", "left_semi")
+            bad = crawl_ops.malformed_responses(landed, bodies).join(own, "fetch_seq", "left_semi")
             bad.write.mode("errorifexists").parquet(f"{root}/quarantine/{batch_id:012d}-{uuid.uuid4().hex}")
-        rows = artwork_rows(landed).withColumn("_bucket", bucket_of(F.floor(F.col("seq") / SEQ_STRIDE), buckets))
+        rows = artwork_rows(landed, bodies).withColumn("_bucket", bucket_of(F.floor(F.col("seq") / SEQ_STRIDE), buckets))
         store.advance("rows", batch_id, touched, rows)
-        credits = parsed_bodies(landed, "artists").select(
+        credits = parsed_bodies(landed, "artists", bodies).select(
             "run_id", "url", "fetch_seq", artists_of(F.col("body")).alias("artists")
         ).withColumn("_bucket", bucket_of(F.col("fetch_seq"), buckets))
         store.advance("credits", batch_id, touched, credits)
