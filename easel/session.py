@@ -76,15 +76,19 @@ def materialize(df):
     return spark.read.schema(df.schema).parquet(folder)
 
 
-def release_stages(spark: SparkSession) -> int:
-    """Delete the staged tables this process wrote; returns how many were removed.
+def stage_mark() -> int:
+    """A marker for ``release_stages(spark, since=...)``: the tables staged so far."""
+    return len(_STAGED)
 
-    Call it only after every DataFrame built from them has been consumed.
+
+def release_stages(spark: SparkSession, since: int = 0) -> int:
+    """Delete the staged tables this process wrote after ``since``; returns how many
+    were removed.  Call it only after every DataFrame built from them is consumed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = 0
-    while _STAGED:
+    while len(_STAGED) > since:
         path = jvm.org.apache.hadoop.fs.Path(_STAGED.pop())
         fs = path.getFileSystem(conf)
         if fs.exists(path):

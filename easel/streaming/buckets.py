@@ -25,6 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from easel.session import release_stages, stage_mark
 from easel.sources.sinks import is_complete, list_folders
 
 DEFAULT_BUCKETS = 64
@@ -133,10 +134,19 @@ class BucketedStore:
 
 
 def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    """Run a stream until its source is exhausted, one ``foreachBatch`` call per batch."""
+    """Run a stream until its source is exhausted, one ``foreachBatch`` call per batch.
+
+    Tables a batch stages for itself are removed once its outputs are written.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        mark = stage_mark()
+        handler(batch, batch_id)
+        release_stages(batch.sparkSession, since=mark)
+
     query = (
         stream.writeStream.queryName(name)
-        .foreachBatch(handler)
+        .foreachBatch(each)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
