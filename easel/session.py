@@ -60,6 +60,12 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A table's path as a pattern that file streams take for one file and a folder alike."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{{{name}}}"
+
+
 _STAGED: list[str] = []
 
 
