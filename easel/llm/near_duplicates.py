@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from easel.llm.components import components
-from easel.llm.staging import Stages
+from easel.llm.staging import Stages, marked, marks
 from easel.llm.words import Words, by_size, distinct_sets
 from easel.session import table_path
 
@@ -111,10 +111,11 @@ def _links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, stages: Stages,
         .select("a", "b")
     )
     named = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stages.save(docs.join(named, "doc_id"))
+    named = stages.save(named)
+    texts = stages.save(marked(docs, "doc_id", marks(named, "doc_id")).join(named, "doc_id"))
     text = lambda x: texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"text_{x}"))
     found = stages.save(likely.join(text("a"), "a").join(text("b"), "b").mapInArrow(_confirm(words, percent), "a long, b long"))
-    stages.drop(likely, texts)
+    stages.drop(likely, named, texts)
     return found
 
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from easel.session import new_folder
 
@@ -31,3 +36,29 @@ class Stages:
             _, folder = self._folders.pop(id(df))
             path = jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(conf).delete(path, True)
+
+
+MARKS = 1 << 22
+
+
+def marks(ids: DataFrame, column: str) -> np.ndarray:
+    """A bit map of fixed size (half a MB) with a bit set for the hash of every id.
+
+    Tasks use it to leave out rows that a later join would drop; false hits are harmless.
+    """
+    found = ids.select((F.pmod(F.hash(column), F.lit(MARKS))).alias("bit")).distinct().toPandas()["bit"].to_numpy()
+    bits = np.zeros(MARKS, bool)
+    bits[found] = True
+    return np.packbits(bits)
+
+
+def marked(docs: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` whose id may be among those of ``marks``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bit = batch.column(batch.num_columns - 1).to_numpy()
+            keep = (bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1
+            yield batch.select(batch.schema.names[:-1]).filter(pa.array(keep.astype(bool)))
+
+    return docs.withColumn("_bit", F.pmod(F.hash(column), F.lit(MARKS))).mapInArrow(run, docs.schema)

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
@@ -66,10 +66,22 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int
 
 
 class Words:
-    """The words of a chunk of texts: hash, byte span, and each row's first word."""
+    """The words of a chunk of texts: hash, byte span, and each row's first word.
 
-    def __init__(self, texts: pa.Array):
+    With ``lines`` every line of a text is a row of its own; ``line_of`` and ``number``
+    then hold the text that it stands in and its number there.
+    """
+
+    def __init__(self, texts: pa.Array, lines: bool = False):
         data, self.rows = text_buffer(texts)
+        if lines:
+            texts_at = self.rows
+            full = texts_at[:-1][np.diff(texts_at) > 0]
+            breaks = np.flatnonzero(data == 10) + 1
+            starts = np.union1d(full, breaks[~np.isin(breaks, texts_at)])
+            self.line_of = np.searchsorted(texts_at, starts, "right") - 1
+            self.number = np.arange(len(starts)) - np.searchsorted(self.line_of, self.line_of)
+            self.rows = np.append(starts, len(data))
         self.data = LOWER[data]
         n = len(data)
         solid = ~_SPACE[data]
