@@ -18,6 +18,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Separators for plain words: every ASCII byte but letters and digits.
+_PLAIN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: A random-looking 64-bit value for each byte, so that short words do not collide.
@@ -69,10 +71,11 @@ class Words:
     """The words of a chunk of texts: hash, byte span, and each row's first word.
 
     With ``lines`` every line of a text is a row of its own; ``line_of`` and ``number``
-    then hold the text that it stands in and its number there.
+    then hold the text that it stands in and its number there.  With ``plain`` ASCII
+    punctuation separates words too.
     """
 
-    def __init__(self, texts: pa.Array, lines: bool = False):
+    def __init__(self, texts: pa.Array, lines: bool = False, plain: bool = False):
         data, self.rows = text_buffer(texts)
         if lines:
             texts_at = self.rows
@@ -84,7 +87,7 @@ class Words:
             self.rows = np.append(starts, len(data))
         self.data = LOWER[data]
         n = len(data)
-        solid = ~_SPACE[data]
+        solid = ~(_PLAIN if plain else _SPACE)[data]
         edge = np.zeros(n + 1, bool)
         edge[self.rows] = True
         before = np.concatenate([[False], solid[:-1]]) if n else solid
@@ -92,9 +95,16 @@ class Words:
         self.start = np.flatnonzero(solid & (~before | edge[:n]))
         self.end = np.flatnonzero(solid & (~after | edge[1:])) + 1
         self.first = np.searchsorted(self.start, self.rows)
-        total = np.zeros(n + 1, np.uint64)
-        np.cumsum(_VALUE[self.data] * _power(_BASE, n), out=total[1:])
-        self.hash = mix((total[self.end] - total[self.start]) * _power(_INVERSE, n + 1)[self.start])
+        self._total = np.zeros(n + 1, np.uint64)
+        np.cumsum(_VALUE[self.data] * _power(_BASE, n), out=self._total[1:])
+        self.hash = self._between(self.end)
+
+    def _between(self, end: np.ndarray) -> np.ndarray:
+        return mix((self._total[end] - self._total[self.start]) * _power(_INVERSE, len(self._total))[self.start])
+
+    def prefix(self, size: int) -> np.ndarray:
+        """Hashes of the words' first ``size`` bytes."""
+        return self._between(np.minimum(self.start + size, self.end))
 
     def shingles(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every row's k-word shingles, and each row's first one.
