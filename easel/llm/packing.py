@@ -151,7 +151,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, keep_ids:
     return ranked.mapInArrow(seat, ranked.select(*columns, F.col("rank").alias("sequence_id"), F.col("rank").alias("offset")).schema)
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents in sequences of 2048 ids; the tokenizer's folder is TOKENIZER_DIR."""
-    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_documents(spark.read.parquet(table_path(folder, "documents")), tokenizer)
+def default_tokenizer() -> str:
+    """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in sequences of 2048 tokens."""
+    return pack_documents(spark.read.parquet(table_path(folder, "documents")), default_tokenizer())
