@@ -19,7 +19,11 @@ from easel.llm.staging import Stages
 from easel.session import new_folder, stream_path, table_path
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would else reserve several MB of disk each.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def plain_lower(text: Column) -> Column:
@@ -45,12 +49,14 @@ def update_state(spark: SparkSession, path: str, schema: StructType, digest: Cal
     rows = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(stream_path(path))
     rows = rows.select(digest(plain_lower(F.col("text"))).alias("digest"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("at"))
     state = rows.groupBy("digest").agg(F.count("*").alias("n"), F.max("at.doc_id").alias("keep_id"), F.max_by("at", "at.doc_id").alias("locator"))
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE)
+    before = {k: spark.conf.get(k, None) for k in STATE}
+    for k, v in STATE.items():
+        spark.conf.set(k, v)
     try:
         state.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     return spark.read.schema("digest string, n long, keep_id long, locator struct<doc_id: long, file: string, row: long>, batch int").parquet(f"{root}/changed/*")
 
 
