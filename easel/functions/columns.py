@@ -22,9 +22,16 @@ def _col(c: Column | str) -> Column:
 
 
 def is_json(c: Column | str) -> Column:
-    """True when the text is valid JSON.  Objects with repeated keys are still valid."""
+    """True when the whole text is one valid JSON value; repeated keys are allowed.
+
+    Spark's parser stops at the end of the first value, so the text is also read inside
+    an array, which must then hold one element, and inside an object.
+    """
     c = _col(c)
-    return F.try_parse_json(c).isNotNull() | F.json_object_keys(c).isNotNull()
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
+    held = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string, _corrupt_record string", strict)
+    return F.coalesce((F.size(listed) == 1) & held.isNotNull() & held["_corrupt_record"].isNull(), F.lit(False))
 
 
 def json_keys(c: Column | str) -> Column:
@@ -122,4 +129,4 @@ def period_bounds(c: Column | str) -> Column:
 def page_flags(page: Column | str, count: Column | str, size: int = 10) -> Column:
     """``struct(next, previous)`` of a result page."""
     page, count = _col(page), _col(count)
-    return F.struct((page * size < count).alias("next"), (page > 1).alias("previous"))
+    return F.struct((page.cast("long") * size < count).alias("next"), (page > 1).alias("previous"))

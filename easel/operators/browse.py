@@ -25,11 +25,11 @@ def project_artwork(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
         *keep, "id", "slug", "title", "category", "additional_information", "medium", "date",
         "dimensions", "artists",
-        F.struct(
+        F.when(F.col("_links").isNotNull(), F.struct(
             F.col("_links.thumbnail").alias("thumbnail"),
             F.col("_links.self").alias("self"),
             F.col("_links.similar_artworks").alias("similar_artworks"),
-        ).alias("_links"),
+        )).alias("_links"),
     )
 
 
@@ -173,7 +173,7 @@ def page_index_artist(df: DataFrame) -> DataFrame:
 
 def _request_errors(requests: DataFrame) -> DataFrame:
     facet, value = F.col("facet"), F.col("value")
-    page = F.coalesce(F.col("page"), F.lit(1))
+    page = F.coalesce(F.col("page"), F.lit(1)).cast("long")
     bounds = period_bounds(value)
     error = (
         F.when(~facet.isin(*FACETS) | facet.isNull(), F.lit("bad_facet"))

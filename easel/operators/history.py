@@ -15,19 +15,21 @@ from easel.operators.ordering import prior_aggregate
 from easel.schemas import VERSION_FIELDS
 from easel.session import materialize
 
+# The stored row is an id's first state, whatever its seq.
+STORED_ORDER = -(1 << 62)
 UNTRACKED = ("id", "created_at", "updated_at")
 
 
 def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Per id: each accepted state, numbered from 0, with valid_from and valid_to."""
-    stored = stored_state(catalog).select("id", F.col("base_seq").alias("seq"), F.col("stored_ts").alias("valid_from"))
+    stored = stored_state(catalog).select("id", F.col("base_seq").alias("seq"), F.col("stored_ts").alias("valid_from"), F.lit(STORED_ORDER).alias("_order"))
     accepted = label_versions(catalog, changes).where(F.col("label").isin(*ACCEPTED)).select(
-        "id", "seq", F.col("ts").alias("valid_from")
+        "id", "seq", F.col("ts").alias("valid_from"), F.col("seq").alias("_order")
     )
     states = materialize(stored.unionByName(accepted))
-    numbered = prior_aggregate(states, ["id"], "seq", F.lit(1), "_before", how="sum")
+    numbered = prior_aggregate(states, ["id"], "_order", F.lit(1), "_before", how="sum")
     nexts = prior_aggregate(
-        numbered, ["id"], "seq", F.struct("seq", "valid_from"), "_next", how="min", following=True
+        numbered, ["id"], "_order", F.struct("_order", "valid_from"), "_next", how="min", following=True
     )
     return nexts.select(
         "id", F.coalesce("_before", F.lit(0)).cast("int").alias("version"), "seq", "valid_from",
@@ -60,14 +62,14 @@ def changed_fields_summary(catalog: DataFrame, changes: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(f).alias("field"),
                 F.when(F.array_contains("present", f), _value_text(f))
-                .otherwise(F.when(F.col("base_seq").isNull(), F.to_json(F.struct(F.lit(None).cast("string").alias("v")),
+                .otherwise(F.when((F.col("label") == "insert") & F.col("base_seq").isNull(), F.to_json(F.struct(F.lit(None).cast("string").alias("v")),
                                                                       {"ignoreNullFields": "false"}))).alias("value"),
                 F.array_contains("present", f).alias("carried"),
             )
             for f in fields
         ])).alias("e"),
     ).where(F.col("e.value").isNotNull() | F.col("e.carried"))
-    events = base_events.select("id", "seq", "is_update", "e.field", "e.value", F.lit(False).alias("carried")).unionByName(
+    events = base_events.select("id", F.lit(STORED_ORDER).alias("seq"), "is_update", "e.field", "e.value", F.lit(False).alias("carried")).unionByName(
         version_events.select("id", "seq", "is_update", "e.field", "e.value", "e.carried")
     )
     events = materialize(events)

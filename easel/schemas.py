@@ -45,6 +45,8 @@ CHANGES_DDL = (
     "present ARRAY<STRING>"
 )
 
+INTERACTIONS_DDL = "interaction_id BIGINT, user_id BIGINT, artwork_id STRING, action STRING, ts TIMESTAMP"
+
 RESPONSES_DDL = (
     "run_id STRING, fetch_seq BIGINT, kind STRING, url STRING, attempt INT, status INT, "
     "body STRING, fetched_at TIMESTAMP"
@@ -60,6 +62,7 @@ TABLES = {
     "browse_requests": BROWSE_REQUESTS_DDL,
     "search_queries": SEARCH_QUERIES_DDL,
     "similar_requests": SIMILAR_REQUESTS_DDL,
+    "user_interactions": INTERACTIONS_DDL,
 }
 
 # JSON bodies.  Page elements stay raw JSON text so that their keys can be listed.

@@ -41,3 +41,7 @@ def search_queries(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_requests(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "similar_requests")
+
+
+def user_interactions(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "user_interactions")

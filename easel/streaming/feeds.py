@@ -30,13 +30,9 @@ LOG_SEQ_CHUNK = SEQ_STRIDE * 1024
 PLURAL = {"insert": "inserts", "update": "updates", "same": "same", "stale": "stale", "reject": "rejects"}
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, glob: str | None = None,
-                files_per_batch: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A Parquet folder as a stream, ``files_per_batch`` files per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 # ---- change feed --------------------------------------------------------------------

@@ -6,17 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from easel.schemas import CHANGES_DDL, RESPONSES_DDL
-from easel.session import new_folder
+from easel.session import new_folder, stream_path, table_path
 from easel.sources import tables
 from easel.streaming import feeds
 
 
 def _changes(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.read_stream(spark, base, CHANGES_DDL, glob="artwork_changes.parquet")
+    return feeds.read_stream(spark, stream_path(table_path(base, "artwork_changes")), CHANGES_DDL)
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.read_stream(spark, base, RESPONSES_DDL, glob="responses.parquet")
+    return feeds.read_stream(spark, stream_path(table_path(base, "responses")), RESPONSES_DDL)
 
 
 def stream_classify_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
