@@ -11,23 +11,25 @@ length it takes, and the pieces find their sequence by their own rank.
 from __future__ import annotations
 
 import heapq
+import json
 import os
-import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from easel.llm.staging import Stages
 from easel.llm.words import by_size
 from easel.session import table_path
 
 END = 1
-#: Spacing that a text cannot be cut at word by word.
-ODD_SPACES = re.compile("  |^ | $|[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Where byte-level tokenizers cut a text before they merge bytes.
+UNITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -52,46 +54,43 @@ def pack_lengths(counts: dict[int, int], size: int) -> list[tuple[int, tuple[int
     return [(n, lengths) for _, _, lengths, n in packs]
 
 
-class Encoder:
-    """Token ids of texts, as little-endian 32-bit integers.
+def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
+    """Tokens by id, if the file is a plain byte-level vocabulary with ids in order of merging."""
+    cut, model = spec.get("pre_tokenizer") or {}, spec["model"]
+    if spec.get("normalizer") or model["type"] != "BPE" or cut != {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": cut.get("trim_offsets"), "use_regex": True}:
+        return None
+    merged = [model["vocab"].get("".join(m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))) or len(model["vocab"]) != 256 + len(merged):
+        return None
+    # Such files write each byte as a printable character: itself, or one from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in model["vocab"].items()}
 
-    A byte-level tokenizer always cuts before a single space between two words, so words
-    are encoded once and remembered.  Texts with other spacing are encoded whole.
-    """
-
-    KEPT = 400_000
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+def encoder(path: str) -> Callable[[str], np.ndarray]:
+    """Maps a text to the token ids of a tokenizer file, without special tokens.
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        odd = re.compile("  |^ | $|[\x1c-\x1f\x85\xa0  -     　]")
-        texts = [t or "" for t in texts.to_pylist()]
-        apart = [None if ODD_SPACES.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > self.KEPT:
-            self.known.clear()
-        words = {w for parts in apart if parts for w in parts[1:]}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, self._whole([" " + w for w in new]), strict=True))
-        first = iter(self._whole([parts[0] if parts else t for parts, t in zip(apart, texts, strict=True)]))
-        get = self.known.__getitem__
-        return [next(first) + b"".join(map(get, parts[1:])) if parts else next(first) for parts in apart]
+    Plain byte-level vocabularies run in ``tiktoken``, which gives the same ids several
+    times faster; all others in ``tokenizers``.
+    """
+    with open(path, encoding="utf-8") as file:
+        ranks = _merge_ranks(json.load(file))
+    if ranks:
+        fast = tiktoken.Encoding("byte level", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={})
+        return lambda text: np.array(fast.encode_ordinary(text), "<u4")
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    return lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def _pieces(tokenizer: str, size: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen = Encoder(tokenizer), np.zeros(size + 1, np.int64)
+        encode, seen = encoder(tokenizer), np.zeros(size + 1, np.int64)
         for batch in by_size(batches):
             out: list[tuple] = []
-            for row, ids in enumerate(encoder(batch.column("text"))):
-                ids += np.uint32(END).tobytes()
+            for row, text in enumerate(batch.column("text")):
+                ids = np.append(encode(text.as_py() or ""), np.uint32(END)).astype("<u4").tobytes()
                 total = len(ids) // 4
                 for start in range(0, total, size):
                     piece = ids[4 * start : 4 * (start + size)]

@@ -123,6 +123,19 @@ def test_packing_round_trip(docs):
     assert max(ends.values()) <= 64 and set(ends) == set(range(len(ends)))
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_gives_the_ids_of_the_file(name):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    encode, draw = packing.encoder(path), np.random.default_rng(3)
+    mixed = ["".join(draw.choice(list("ab '\n\t.1sd\u00e9\r-<|\u00a0\u4e2d\u0663"), 40)) for _ in range(500)]
+    for text in ["", "<|endoftext|>", "it's IT'S 'll", " " * 900 + "x", "ab" * 900, *mixed]:
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 #: Invented identifiers; the card number is a public test number.
 PERSONAL = [
     None, "", "a@b.c_d@e.f g@h", "1.2.3.4.5.6.7.8 999.1.1.1 0001.02.3.4 é1.2.3.255", "4111 1111 1111 1111 4111-1111-1111-1111-4 4111111111111111",
