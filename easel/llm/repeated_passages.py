@@ -29,6 +29,8 @@ WINDOW, PIECE = 200, 64
 REACH = WINDOW - PIECE
 #: Size of the table of repeated anchors that all tasks hold; false hits only cost work.
 MARKS = 1 << 24
+#: Surroundings whose windows are hashed in one step.
+ROWS_AT_ONCE = 1000
 
 
 def _rolling(data: np.ndarray, size: int) -> np.ndarray:
@@ -98,27 +100,39 @@ def _repeated_runs(rows: pa.Table) -> pa.RecordBatch:
     data = np.frombuffer(around.buffers()[2], np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
     many = np.diff(ends) - WINDOW + 1
-    row = np.repeat(np.arange(len(many)), many)
-    offset = np.arange(len(row)) - np.repeat(np.cumsum(many) - many, many)
-    window = mix(_rolling(data, WINDOW)[ends[row] + offset] ^ mix(anchor.view(np.uint64))[row])
-    place = mix(key.view(np.uint64)[row] + mix((start[row] + offset).astype(np.uint64)))
-    order = np.argsort(window)
-    window, place = window[order], place[order]
-    first = np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]])) if len(window) else np.zeros(0, np.int64)
+    first = np.concatenate([[0], np.cumsum(many)])
+    window, kind = np.empty(first[-1], np.uint64), mix(anchor.view(np.uint64))
+    for a in range(0, len(many), ROWS_AT_ONCE):
+        b = min(a + ROWS_AT_ONCE, len(many))
+        row = np.repeat(np.arange(a, b), many[a:b])
+        inside = np.arange(first[a], first[b]) - first[row] + ends[row] - ends[a]
+        window[first[a] : first[b]] = mix(_rolling(data[ends[a] : ends[b]], WINDOW)[inside] ^ kind[row])
+    # Equal windows meet share by share, so that a large group needs little more than its hashes.
     again = np.zeros(len(window) + 2, bool)
-    if len(first):
-        apart = np.minimum.reduceat(place, first) != np.maximum.reduceat(place, first)
-        again[1:-1][order] = np.repeat(apart, np.diff(np.append(first, len(window))))
-    fresh = np.concatenate([[True], row[1:] != row[:-1], [True]]) if len(row) else np.ones(1, bool)
+    shares = 1 + (len(window) >> 19)
+    share = ((window >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int32)
+    for i in range(shares):
+        order = np.flatnonzero(share == i)
+        if not len(order):
+            continue
+        order = order[np.argsort(window[order])]
+        row, value = np.searchsorted(first, order, "right") - 1, window[order]
+        place = mix(key.view(np.uint64)[row] + mix((start[row] + order - first[row]).astype(np.uint64)))
+        new = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+        apart = np.minimum.reduceat(place, new) != np.maximum.reduceat(place, new)
+        again[1 + order] = np.repeat(apart, np.diff(np.append(new, len(order))))
+    fresh = np.zeros(len(window) + 1, bool)
+    fresh[first] = True
     opens = np.flatnonzero(again[1:-1] & (~again[:-2] | fresh[:-1]))
     closes = np.flatnonzero(again[1:-1] & (~again[2:] | fresh[1:]))
-    return pa.RecordBatch.from_arrays([pa.array(key[row[opens]]), pa.array(start[row[opens]] + offset[opens]), pa.array(start[row[closes]] + offset[closes] + WINDOW)], ["key", "start", "end"])
+    row = np.searchsorted(first, opens, "right") - 1
+    return pa.RecordBatch.from_arrays([pa.array(key[row]), pa.array(start[row] + opens - first[row]), pa.array(start[row] + closes - first[row] + WINDOW)], ["key", "start", "end"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Whole groups of anchors at a time; the rows come sorted by anchor."""
     held: list[pa.RecordBatch] = []
-    for batch in by_size(batches, "around", 4 << 20):
+    for batch in by_size(batches, "around", 1 << 20):
         anchor = batch.column("anchor").to_numpy()
         last = int(np.searchsorted(anchor, anchor[-1], "left"))
         if held and (last or anchor[0] != held[-1].column("anchor")[-1].as_py()):
