@@ -67,13 +67,13 @@ def audit_page_chain(log: DataFrame) -> DataFrame:
     )
 
 
-def chain_successors(log: DataFrame) -> DataFrame:
+def chain_successors(links: DataFrame) -> DataFrame:
     """Per parseable page, the next page of its chain: the successful request of the same
     run whose url is its next link, with the smallest fetch_seq above its own.
 
-    Columns: run_id, node, nxt.
+    ``links`` comes from ``page_links``.  Columns: run_id, node, nxt.
     """
-    links = page_links(log).where("ok")
+    links = links.where("ok")
     src = links.where(F.col("parses") & F.col("next_href").isNotNull()).select(
         "run_id", F.col("fetch_seq").alias("node"), F.col("next_href").alias("url")
     )
@@ -85,7 +85,7 @@ def chain_successors(log: DataFrame) -> DataFrame:
     )
 
 
-def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
+def page_chain_order(log: DataFrame) -> DataFrame:
     """Number the pages of each crawl's cursor chain from its first request.
 
     List ranking by pointer doubling: after round k every page within 2^k steps of the
@@ -98,9 +98,9 @@ def page_chain_order(log: DataFrame, max_rounds: int = 64) -> DataFrame:
     reached = materialize(firsts.where("f.ok").select(
         "run_id", F.col("f.fetch_seq").alias("fetch_seq"), F.lit(1).alias("position")
     ))
-    jump = materialize(chain_successors(log).select("node", "nxt"))
+    jump = materialize(chain_successors(links).select("node", "nxt"))
     step = 1
-    for _ in range(max_rounds):
+    while True:
         # Pages at positions 1..step are known; one jump of `step` reaches step+1..2*step.
         advanced = reached.join(jump, reached["fetch_seq"] == jump["node"]).select(
             "run_id", F.col("nxt").alias("fetch_seq"), (F.col("position") + step).alias("position")
@@ -135,7 +135,7 @@ def crawl_run_diff(log: DataFrame) -> DataFrame:
         .withColumn("prev_run_id", F.lag("run_id").over(Window.orderBy("_first", "run_id")))
     )
     follows = runs.where(F.col("prev_run_id").isNotNull()).select("run_id", "prev_run_id")
-    items = run_artworks(log)
+    items = materialize(run_artworks(log))
     cur = items.join(follows, "run_id").select("run_id", "prev_run_id", "id", F.col("updated_at").alias("_now"))
     prev = items.join(
         follows.select(F.col("prev_run_id").alias("run_id"), F.col("run_id").alias("_next")), "run_id"

@@ -34,7 +34,7 @@ def _words(df: DataFrame) -> DataFrame:
 
 
 def category_estimator() -> Pipeline:
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip")
+    indexer = StringIndexer(inputCol="category", outputCol="label")
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=1 << 14)
     bayes = NaiveBayes(modelType="multinomial", smoothing=0.5)
     return Pipeline(stages=[indexer, tf, bayes])
@@ -52,7 +52,9 @@ def infer_category(rep: DataFrame, model_dir: str) -> tuple[DataFrame, float]:
     model = category_estimator().fit(train)
     labels = model.stages[0].labelsArray[0]
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    scored = back.transform(model.transform(held))
+    # Without the indexer, held-out rows of a category that training never saw count as missed.
+    predictor = PipelineModel(stages=model.stages[1:])
+    scored = back.transform(predictor.transform(held))
     acc_row = scored.agg(F.avg((F.col("predicted") == F.col("category")).cast("double")).alias("acc")).first()
     accuracy = float(acc_row["acc"]) if acc_row["acc"] is not None else 0.0
     model.write().save(f"{model_dir}/model")
@@ -60,6 +62,5 @@ def infer_category(rep: DataFrame, model_dir: str) -> tuple[DataFrame, float]:
     spark.createDataFrame([(accuracy,)], "heldout_accuracy double").write.json(f"{model_dir}/metrics")
     log.info("category model: %d labels, held-out accuracy %.4f", len(labels), accuracy)
     unlabelled = rows.where(F.col("category").isNull()).drop("category")
-    predictor = PipelineModel(stages=model.stages[1:])
     predicted = back.transform(predictor.transform(unlabelled))
     return predicted.select("id", "predicted"), accuracy

@@ -68,8 +68,11 @@ def test_infer_category_accuracy(spark, base, scratch):
     metrics = [json.loads(line) for f in glob.glob(f"{out}/metrics/*.json") for line in open(f)]
     assert metrics[0]["heldout_accuracy"] >= 0.75
     assert os.path.isdir(f"{out}/model")
-    unlabelled = {r.id for r in tables.artworks(spark, base).collect() if not r.category}
-    assert {r.id for r in predicted} <= unlabelled
+    first = {}
+    for r in tables.artworks(spark, base).collect():
+        if r.id not in first or r.seq < first[r.id].seq:
+            first[r.id] = r
+    assert sorted(r.id for r in predicted) == sorted(i for i, r in first.items() if not r.category)
     assert all(r.predicted for r in predicted)
 
 
