@@ -1,16 +1,17 @@
 """Personal data in texts: patterns find identifiers, co-occurrence finds what gives them away.
 
 Identifiers (e-mail addresses, IP addresses, card and phone numbers) are the protected
-entities.  A word near one discloses it when knowing the word removes most of the doubt
-about the entity: their pointwise mutual information, log(N n(e,w) / (n(e) n(w))), against
-the entity's own information, log(N / n(e)), with n as document counts over the corpus.
+entities.  A word of the same document discloses one when knowing the word removes most of
+the doubt about it: their pointwise mutual information, log(p(w|e) / p(w)), against the
+entity's own information, log(1 / p(e)), all from document counts over the corpus.  Most
+identifiers occur once or twice, so p(w|e) leans on the other identifiers of the kind.
 Words beyond the threshold are spans too, and ``sanitised`` generalises them.  Everything
 is Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from easel.llm.staging import Stages
@@ -26,9 +27,6 @@ PATTERNS = {
     "card": ("", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"),
     "phone": ("+", r"\+[0-9][ ().0-9-]+[0-9]"),
 }
-WORD = r"\p{L}{4,}+"
-#: Characters on each side of an identifier in which words are looked at.
-REACH = 80
 
 
 def spans(text: Column, pattern: str) -> Column:
@@ -75,48 +73,66 @@ def _base(text: Column, kind: str) -> Column:
     return F.when(F.contains(text, F.lit(must)), found).otherwise(none) if must else found
 
 
-def _words(part: Column, at: Column, cut_left: Column, cut_right: Column) -> Column:
-    """Whole words of a part of a text that starts at ``at``; its ends may cut one."""
-    whole = F.filter(spans(part, WORD), lambda x: ~(cut_left & (x["start"] == 0)) & ~(cut_right & (x["end"] == F.length(part))))
-    return F.transform(whole, lambda x: F.struct(F.lower(x["value"]).alias("word"), (at + x["start"]).alias("start"), (at + x["end"]).alias("end")))
-
-
-def _nearby(text: Column, found: Column) -> Column:
-    """Whole words around an identifier as (word, start, end), and a hash of the context."""
-    low, high = F.greatest(found["start"] - REACH, F.lit(0)), found["end"]
-    before, after = F.substring(text, low + 1, found["start"] - low), F.substring(text, high + 1, F.lit(REACH))
-    words = F.concat(_words(before, low, low > 0, F.lit(False)), _words(after, high, F.lit(False), F.length(after) == REACH))
-    return F.struct(words.alias("words"), F.xxhash64(before, after).alias("context"))
-
-
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, support: int = 3) -> DataFrame:
+def _words(text: Column) -> Column:
+    """The different words of a text in lower case."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"\P{L}+"), lambda w: w != ""))
+
+
+def _revealing(texts: DataFrame, base: DataFrame, threshold: float, stages: Stages) -> DataFrame:
+    """(row, word) of every word that discloses an identifier of its document."""
+    total = base.agg(F.count("*").alias("n"), *[F.count_if(F.array_contains("base.kind", k)).alias(k) for k in PATTERNS]).first()
+    entities = base.select("row", F.explode("base").alias("x")).select("row", "x.kind", "x.value").distinct()
+    counts = entities.groupBy("kind", "value").agg(F.count("*").alias("n_entity"))
+    # Identifiers of one kind that only this document holds have the same counts: one stands for all.
+    entity = F.when(F.col("n_entity") > 1, F.col("value")).otherwise(F.concat(F.lit("row "), "row"))
+    held = stages.save(entities.join(counts, ["kind", "value"]).select("row", "kind", entity.alias("entity"), "n_entity").distinct())
+    most = held.agg(F.max("n_entity")).first()[0] or 1
+    own = lambda n_entity: F.log((total["n"] + 1) / n_entity)
+    rarity = F.log((total["n"] + 1) / (F.col("n_word") + 1))
+
+    near = base.where("text is not null").select("row", *[F.array_contains("base.kind", k).cast("long").alias(k) for k in PATTERNS], F.explode(_words(F.col("text"))).alias("word"))
+    by_kind = near.groupBy("word").agg(*[F.sum(k).alias(k) for k in PATTERNS])
+    # No word gives more than its own rarity, so common ones are left out before they meet identifiers.
+    words = texts.select(F.explode(_words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n_word")).where(rarity >= threshold * own(F.lit(most)))
+    words = stages.save(words.join(by_kind, "word"))
+    met = near.select("row", "word").join(words, "word").join(held, "row").where(rarity >= threshold * own(F.col("n_entity")))
+    of_kind = lambda pick: F.coalesce(*[F.when(F.col("kind") == k, pick(k)) for k in PATTERNS])
+    met = stages.save(met.select("row", "word", "kind", "entity", "n_entity", "n_word", of_kind(F.col).alias("n_near")))
+    both = met.groupBy("kind", "entity", "word", "n_entity", "n_word", "n_near").agg(F.count("*").alias("n_both"))
+    # One more document counts for the identifier, with the word as likely as beside others of the kind, and one for the word.
+    others = F.coalesce(F.try_divide(F.col("n_near") - F.col("n_both"), of_kind(lambda k: F.lit(total[k])) - F.col("n_entity")), F.lit(0.0))
+    gives = F.log((F.col("n_both") + others) / (F.col("n_entity") + 1)) + rarity
+    reveals = both.where(gives >= threshold * own(F.col("n_entity"))).select("kind", "entity", "word")
+    return met.join(reveals, ["kind", "entity", "word"]).select("row", "word").distinct()
+
+
+def _places(base: DataFrame, reveals: DataFrame) -> DataFrame:
+    """(row, terms): every place of a document's revealing words outside its identifiers."""
+    pieces = base.join(reveals.select("row").distinct(), "row").select("row", F.posexplode(F.regexp_extract_all("text", F.lit(r"\P{L}*+\p{L}++"), F.lit(0))).alias("i", "piece"))
+    word = F.regexp_replace("piece", r"^\P{L}++", "")
+    end = F.sum(F.length("piece")).over(Window.partitionBy("row").orderBy("i")).cast("int")
+    placed = pieces.select("row", F.lower(word).alias("word"), (end - F.length(word)).alias("start"), end.alias("end"))
+    terms = placed.join(reveals, ["row", "word"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
+    inside = lambda t: F.exists("base", lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"]))
+    return terms.join(base.select("row", "base"), "row").select("row", F.filter("terms", lambda t: ~inside(t)).alias("terms"))
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` (doc_id, text) rows as (doc_id, found): all spans (kind, start, end).
 
     Kinds come in the order email, ip, card, phone, term, each by start.  A ``term`` is a
-    word near an identifier that discloses it: the share of the identifier's information
-    that the word gives is ``threshold`` or more, and they stand together in ``support``
-    different contexts, so that copies of one text prove nothing.  A null text counts as
-    empty and has no spans; rows with a null or repeated ``doc_id`` each get their own.
+    word, of any length and anywhere in the document, that discloses an identifier in it:
+    the share of the identifier's information that the word gives is ``threshold`` or more.
+    All its places outside identifiers are spans.  A null text counts as empty and has no
+    spans; rows with a null or repeated ``doc_id`` each get their own.
     """
     stages = Stages(docs.sparkSession, "personal_data")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     base = texts.withColumn("base", F.concat(*[_base(F.col("text"), k) for k in PATTERNS]))
-    near = F.transform("base", lambda x: _nearby(F.col("text"), x))
-    base = stages.save(base.select("doc_id", F.monotonically_increasing_id().alias("row"), "base", near.alias("near")))
-    met = base.select("row", F.explode(F.arrays_zip("base", "near")).alias("x")).select("row", F.col("x.base.value").alias("entity"), F.col("x.near.context").alias("context"), F.explode("x.near.words").alias("w"))
-    met = met.select("row", "entity", "context", "w.*")
-    together = met.groupBy("entity", "word").agg(F.countDistinct("row").alias("n_both"), F.countDistinct("context").alias("contexts")).where(F.col("contexts") >= support)
-    together = stages.save(together)
-    entities = base.select("row", F.explode("base.value").alias("entity")).distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-    words = words.join(together.select("word").distinct(), "word").groupBy("word").agg(F.count("*").alias("n_word"))
-    total = texts.agg(F.count("*").alias("n"))
-    known = together.join(entities, "entity").join(words, "word").crossJoin(F.broadcast(total))
-    gives = F.log(F.col("n") * F.col("n_both") / (F.col("n_entity") * F.col("n_word"))) / F.log((F.col("n") + 1) / F.col("n_entity"))
-    reveals = known.where(gives >= threshold).select("entity", "word")
-    terms = met.join(reveals, ["entity", "word"]).groupBy("row").agg(F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms"))
+    base = stages.save(base.select("doc_id", F.monotonically_increasing_id().alias("row"), "base", F.when(F.size("base") > 0, F.col("text")).alias("text")))
+    terms = _places(base, stages.save(_revealing(texts, base, threshold, stages)))
     plain = F.transform("base", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return base.join(terms, "row", "left").select("doc_id", F.when(F.col("terms").isNull(), plain).otherwise(F.concat(plain, "terms")).alias("found"))
+    return base.select("doc_id", "row", "base").join(terms, "row", "left").select("doc_id", F.when(F.col("terms").isNull(), plain).otherwise(F.concat(plain, "terms")).alias("found"))
 
 
 def sanitised(text: Column, found: Column) -> Column:

@@ -167,6 +167,15 @@ def test_words_that_give_an_identifier_away_are_spans(spark):
     assert clean["text"] == "note aaaa <term> <term> <email> about aaaa"
 
 
+def test_rare_identifiers_and_far_or_short_words(spark):
+    # Invented people and addresses; each identifier stands in a single document.
+    texts = ["Lee wrote this. " + "some note about nothing " * 30 + "mail a.b@ship.example or lee", "Oddname at +44 20 7946 0958"] + ["some note about nothing or this mail at"] * 2000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs)
+    clean = dict(docs.join(found, "doc_id").where("doc_id < 2").select("doc_id", personal_data.sanitised(docs.text, found.found)).collect())
+    assert clean == {0: "<term> <term> this. " + "some note about nothing " * 30 + "mail <email> or <term>", 1: "<term> at <phone>"}
+
+
 def test_empty_tables(nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
     assert line_duplicates.without_similar_lines(nothing).count() == 0
