@@ -2,7 +2,7 @@
 
 Every benchmark item is a set of word shingles, weighted by how rare their words are in
 the corpus, and a 64-bit SimHash of it.  Windows as long as the item slide over each
-document one word at a time.  Items stand in an index of eight 8-bit blocks with every
+document one word at a time; a document shorter than the item is one window.  Items stand in an index of eight 8-bit blocks with every
 value one bit away, so each fingerprint within 15 bits of a window's is found.  The
 weighted Jaccard similarity of the shingles then decides.
 
@@ -66,7 +66,7 @@ class Index:
         self.keys, self.items = keys.ravel()[order], order // (8 * len(off))
 
     def near(self, size: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(window, item) pairs of this size within the radius."""
+        """(window, item) pairs within the radius, of items of this size."""
         blocks = prints.view(np.uint8).reshape(-1, 8)
         keys = (size * 8 + np.arange(8)) * 256 + blocks
         low, high = np.searchsorted(self.keys, keys, "left"), np.searchsorted(self.keys, keys, "right")
@@ -94,18 +94,19 @@ def _search(index: Index, names: list, words: int, threshold: float, weight: np.
         for first, last in zip(hits[np.append(0, cuts + 1)], hits[np.append(cuts, len(hits) - 1)], strict=True):
             low, sums = max(0, first - reach), None
             for size in index.sizes.tolist():
-                starts = np.arange(max(low, first - size + 1), min(last, len(shingles) - size) + 1)
-                ends = starts + size
+                span = min(size, len(shingles))
+                starts = np.arange(max(low, first - span + 1), min(last, len(shingles) - span) + 1)
+                ends = starts + span
                 starts = starts[known[ends] - known[starts] >= threshold * (total[ends] - total[starts])]
                 if not len(starts):
                     continue
                 if sums is None:
                     high = min(len(shingles), last + reach)
                     sums = _running(shingles[low:high], weights[low:high])
-                prints = _fingerprint(sums[starts + size - low] - sums[starts - low])
+                prints = _fingerprint(sums[starts + span - low] - sums[starts - low])
                 for window, item in index.near(size, prints):
                     at = int(starts[window])
-                    score = index.similarity(item, shingles[at : at + size], weights[at : at + size])
+                    score = index.similarity(item, shingles[at : at + span], weights[at : at + span])
                     if score >= threshold and score > best.get(item, (0, 0))[0]:
                         best[item] = score, at
         return best

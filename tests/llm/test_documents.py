@@ -89,6 +89,12 @@ def test_benchmark_matches_planted_items(spark, docs):
     assert decontaminate.benchmark_matches(docs, items.where("false")).count() == 0
 
 
+def test_documents_shorter_than_the_benchmark_item(spark):
+    docs = spark.createDataFrame([(1, " ".join(WORDS[:-1])), (2, " ".join(WORDS[:20])), (3, LONG)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, LONG)], "item_id long, text string")
+    assert {r["doc_id"] for r in decontaminate.benchmark_matches(docs, items).collect()} == {1, 3}
+
+
 def test_repeated_passages_match_brute_force(docs):
     texts = [(t or "").encode() for t in TEXTS]
     count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
