@@ -3,7 +3,7 @@
 Every benchmark item is a set of word shingles, weighted by how rare their words are in
 the corpus, and a 64-bit SimHash of it.  Windows as long as the item slide over each
 document one word at a time; a document shorter than the item is one window.  Items stand in an index of eight 8-bit blocks with every
-value one bit away, so each fingerprint within 15 bits of a window's is found.  The
+value up to two bits away, so each fingerprint within 23 bits of a window's is found.  The
 weighted Jaccard similarity of the shingles then decides.
 
 Windows are fingerprinted only where shingles known from the benchmark hold enough of
@@ -23,7 +23,7 @@ from easel.llm.line_duplicates import BUCKETS, word_counts
 from easel.llm.words import Words, by_size
 from easel.session import table_path
 
-RADIUS = 15
+RADIUS = 23
 #: Items that one pass holds in every task; larger benchmarks take several passes.
 BLOCK_OF_ITEMS = 20_000
 _BITS = np.arange(64, dtype=np.uint64)
@@ -51,7 +51,7 @@ def _fingerprint(sums: np.ndarray) -> np.ndarray:
 
 
 class Index:
-    """The benchmark's items by shingle count and 8-bit block, each also one bit off."""
+    """The benchmark's items by shingle count and 8-bit block, each also one and two bits off."""
 
     def __init__(self, texts: list[str | None], words: int, weight: np.ndarray):
         self.shingles, self.at, self.weights = _weighted_shingles(pa.array(texts, pa.string()), words, weight)
@@ -60,10 +60,10 @@ class Index:
         self.sizes = np.unique(self.size[self.size > 0])
         self.prints = np.array([_fingerprint(_running(self.shingles[a:b], self.weights[a:b])[-1:])[0] for a, b in zip(self.at[:-1], self.at[1:], strict=True)], np.uint64)
         blocks = self.prints.view(np.uint8).reshape(-1, 8)
-        off = np.concatenate([[0], 1 << np.arange(8)]).astype(np.uint8)
+        off = np.flatnonzero(np.bitwise_count(np.arange(256)) <= 2).astype(np.uint8)
         keys = (self.size[:, None] * 8 + np.arange(8))[:, :, None] * 256 + (blocks[:, :, None] ^ off)
         order = np.argsort(keys, axis=None, kind="stable")
-        self.keys, self.items = keys.ravel()[order], order // (8 * len(off))
+        self.keys, self.items = keys.ravel()[order], (order // (8 * len(off))).astype(np.int32)
 
     def near(self, size: int, prints: np.ndarray) -> Iterator[tuple[int, int]]:
         """(window, item) pairs within the radius, of items of this size."""

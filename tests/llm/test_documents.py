@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from easel.llm import decontaminate, exact_duplicates, line_duplicates, near_duplicates, packing, personal_data, repeated_passages
@@ -95,6 +96,17 @@ def test_documents_shorter_than_the_benchmark_item(spark):
     assert {r["doc_id"] for r in decontaminate.benchmark_matches(docs, items).collect()} == {1, 3}
 
 
+def test_benchmark_search_finds_every_passage_near_the_threshold():
+    # Made-up passages with one word changed: 45 of 55 different shingles are common.
+    items = [[f"a{i}_{j}" for j in range(54)] for i in range(1000)]
+    texts = [" ".join(["before", *x[:25], "changed", *x[26:], "after"]) for x in items]
+    weight = np.ones(line_duplicates.BUCKETS, np.int64)
+    index = decontaminate.Index([" ".join(x) for x in items], 5, weight)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    found = [r for out in decontaminate._search(index, list(range(1000)), 5, 0.8, weight)(iter([batch])) for r in out.to_pylist()]
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(1000)}
+
+
 def test_repeated_passages_match_brute_force(docs):
     texts = [(t or "").encode() for t in TEXTS]
     count = Counter(t[i : i + 200] for t in texts for i in range(len(t) - 199))
