@@ -1,6 +1,7 @@
 """Near-duplicate lines across documents: an exact set-similarity join.
 
-A line's tokens are its distinct ``words``-word shingles.  They are put in one global
+A line's tokens are its distinct ``words``-word shingles; a shorter line has all its words
+as its only one, so it matches equal lines alone.  Tokens are put in one global
 order, rarest first, by how often the shingle's rarest word occurs in the corpus.  Two
 lines with Jaccard similarity of ``percent`` or more must share a token among the first
 n - ceil(t * n) + 1 of both, so only these prefixes meet in a join, and the length and
@@ -46,19 +47,20 @@ def word_counts(docs: DataFrame) -> np.ndarray:
 
 
 def _line_sets(texts: pa.Array, words: int, rank: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Long enough lines (as row numbers of ``Words``) and their token sets, rarest first."""
+    """Lines with words (as row numbers of ``Words``) and their token sets, rarest first."""
     lines = Words(texts, lines=True)
     tokens, at = lines.shingles(words)
     commonness = rank[(lines.hash & np.uint64(BUCKETS - 1)).astype(np.int64)]
-    long_enough = np.flatnonzero(np.diff(lines.first) >= words)
+    with_words = np.flatnonzero(np.diff(lines.first))
     least = np.concatenate([commonness, np.full(words, 255, np.uint8)])
     least = np.minimum.reduce([least[j : j + len(commonness)] for j in range(words)]) if len(commonness) else commonness
+    short = np.flatnonzero((np.diff(lines.first) > 0) & (np.diff(lines.first) < words))
+    least[lines.first[short]] = 0  # the words after a short line are not its own
     many = np.diff(at)
     source = np.repeat(lines.first[:-1] - at[:-1], many) + np.arange(at[-1])
     tokens = (tokens >> np.uint64(8)) | (least[source].astype(np.uint64) << np.uint64(56))
-    keep = np.repeat(np.diff(lines.first) >= words, many)
-    sets, at = distinct_sets(tokens[keep], np.concatenate([[0], np.cumsum(many[long_enough])]))
-    return lines, long_enough, sets, at
+    sets, at = distinct_sets(tokens, np.concatenate([[0], np.cumsum(many[with_words])]))
+    return lines, with_words, sets, at
 
 
 def _read_lines(words: int, percent: int, rank: np.ndarray):
@@ -111,7 +113,7 @@ LINE = "struct<doc_id: long, line: long>"
 
 
 def similar_lines(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """(doc_id, line) of every line of ``words`` or more words that an earlier one matches."""
+    """(doc_id, line) of every line that an earlier one matches."""
     stages = Stages(docs.sparkSession, "line_duplicates")
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = word_counts(docs)
@@ -160,8 +162,8 @@ def without_similar_lines(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """``docs`` with later near-duplicate lines cut out of ``text``, and ``lines_removed``.
 
     A line matches when the Jaccard similarity of its ``words``-word shingles with those
-    of an earlier line is ``percent`` or more; shorter lines, such as headings, always
-    stay.  A null or empty text, and a row without ``doc_id``, stays as it is.  Rows that
+    of an earlier line is ``percent`` or more; a shorter line matches an equal one.  Lines
+    without words stay.  A null or empty text, and a row without ``doc_id``, stays as it is.  Rows that
     repeat an id lose the same lines.  All other columns pass through.
     """
     gone = similar_lines(docs, words, percent).groupBy(F.col("doc_id").alias("_of")).agg(F.sort_array(F.collect_set("line")).alias("_gone"))

@@ -76,13 +76,19 @@ def test_exact_duplicates_even_when_digests_collide(spark, docs, scratch, digest
 
 
 def test_similar_lines_match_brute_force(docs):
-    lines = [((i, n), word_sets(x, 5)) for i, t in enumerate(TEXTS) for n, x in enumerate((t or "").split("\n")) if len(x.split()) >= 5]
+    lines = [((i, n), word_sets(x, 5)) for i, t in enumerate(TEXTS) for n, x in enumerate((t or "").split("\n"))]
     want = {a for a, s in lines if any(b < a and near(s, r) for b, r in lines)}
     assert {tuple(r) for r in line_duplicates.similar_lines(docs).collect()} == want
     cut = {r["doc_id"]: r for r in line_duplicates.without_similar_lines(docs).collect()}
     assert cut[11]["text"] == "a heading\nlast words of this one text" and cut[0]["text"] is None and len(cut) == len(TEXTS)
 
 
+def test_repeated_short_lines_go(spark):
+    # Made-up menu lines, each followed by other words.
+    docs = spark.createDataFrame([(1, "Home\nabout us\n\nred green"), (2, "home\nblue\nAbout us\n\nus about"), (3, "x\nabout us")], "doc_id long, text string")
+    assert dict(line_duplicates.without_similar_lines(docs).select("doc_id", "text").collect()) == {1: "Home\nabout us\n\nred green", 2: "blue\n\nus about", 3: "x"}
+
+
 def test_benchmark_matches_planted_items(spark, docs):
     items = spark.createDataFrame([(1, " ".join(WORDS[10:40])), (2, "not in any of the texts at all"), (3, None), (4, "")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_matches(docs, items).collect()}
