@@ -8,10 +8,10 @@ The two helpers here split a hot key first:
   window partition, and a small per-(key, chunk) table carries the running value across
   chunk borders.
 * ``rank_within`` — the 0-based rank of each row inside its group.  The data is range
-  partitioned on (group, order), so a hot group spans many tasks; per-task counts are
-  turned into offsets through a table with one row per (task, group).  The ranked
-  rows are materialized once, so the counts and the final join read the same
-  partition assignment.
+  partitioned and sorted on (group, order), so a hot group spans many tasks; each task
+  numbers its rows, and a table with one row per (task, group) turns the numbers into
+  ranks.  The numbered rows are materialized once, so the counts and the final join
+  read the same numbers.
 """
 
 from __future__ import annotations
@@ -87,14 +87,12 @@ def rank_within(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups, order = list(groups), list(order)
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in groups + order])
-    tagged = ranged.withColumn("_part", F.spark_partition_id())
-    local = materialize(tagged.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("_part", *groups).orderBy(*order)) - 1,
-    ))
+    by = [F.col(c).asc_nulls_first() for c in groups + order]
+    ranged = df.repartitionByRange(n, *by).sortWithinPartitions(*by)
+    local = materialize(ranged.withColumn("_at", F.monotonically_increasing_id()))
+    local = local.withColumn("_part", F.shiftright("_at", 33))
     counts = (
-        local.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
+        local.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
         .withColumn(
             "_offset",
             F.coalesce(
@@ -111,4 +109,4 @@ def rank_within(
     ]
     ranked = local.alias("l").join(counts.alias("c"), join_cond, "inner")
     keep = [F.col(f"l.{c}") for c in df.columns]
-    return ranked.select(*keep, (F.col("c._offset") + F.col("l._local")).cast("long").alias(out))
+    return ranked.select(*keep, (F.col("c._offset") + F.col("l._at") - F.col("c._first")).cast("long").alias(out))
