@@ -35,12 +35,13 @@ def test_known_words_count_by_frequency(spark):
     assert math.isclose(scores["the"]["en"], math.log(3 / 7 + 1 / 14)) and math.isclose(scores["the"]["de"], math.log(1 / 14))
 
 
-def test_unknown_words_fall_back_to_ngrams(spark, monkeypatch):
+def test_unknown_words_fall_back_to_ngrams(spark):
     docs = spark.createDataFrame([(1, "hunde"), (2, "dogs"), (3, "the"), (4, "КОТ")], "doc_id long, text string")
     expected = None
-    for common in (0, 3, 1 << 16):  # the split into common and other words must not show
-        monkeypatch.setattr(language, "COMMON", common)
-        fitted, stages = model(spark)
+    fitted, stages = model(spark)
+    words = fitted.common
+    for common in (0, 3, len(words)):  # the split into common and other words must not show
+        fitted.common = words.slice(0, common)
         found = {r.doc_id: (r.language, round(r.score, 9)) for r in language.detect(docs, fitted, stages).collect()}
         assert {k: v[0] for k, v in found.items() if k < 4} == {1: "de", 2: "en", 3: "en"}
         assert found[4][0] in fitted.languages
