@@ -28,7 +28,7 @@ def is_json(c: Column | str) -> Column:
     an array, which must then hold one element, and inside an object.
     """
     c = _col(c)
-    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false"}
+    strict = {"allowSingleQuotes": "false", "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
     listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
     held = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string, _corrupt_record string", strict)
     return F.coalesce((F.size(listed) == 1) & held.isNotNull() & held["_corrupt_record"].isNull(), F.lit(False))

@@ -15,7 +15,7 @@ from easel.streaming import jobs
 BODIES = {
     '{"a": 1}': True, '{"a": 1, "a": 2}': True, "[1, 2]": True, '"text"': True, "null": True, ' {"a": [{}]} ': True,
     '{"a": 1} <html>': False, "{'a': 1}": False, '{"a": 1} {"b": 2}': False, '{"a": 1}, {"b": 2}': False, '{"a": "x\ny"}': False,
-    '{"a": 1}}': False, "[1]]": False, '{"a": ': False, "": False, "<html>": False,
+    '{"a": 1}}': False, "[1]]": False, '{"a": NaN}': False, "NaN": False, "[-Infinity]": False, '{"a": ': False, "": False, "<html>": False,
 }
 
 
