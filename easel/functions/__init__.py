@@ -20,6 +20,7 @@ from easel.functions.columns import (
     resource_link,
     token_set,
     valid_instant,
+    year_range,
 )
 
 __all__ = [
@@ -42,4 +43,5 @@ __all__ = [
     "resource_link",
     "token_set",
     "valid_instant",
+    "year_range",
 ]

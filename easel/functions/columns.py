@@ -126,6 +126,27 @@ def period_bounds(c: Column | str) -> Column:
     )
 
 
+#: The forms of a date: a leading circa, then a year or two, a decade, or a century.
+YEARS_PATTERN = (
+    r"(?i)^W*(ca?\.)?W*(?:([0-9]{4})(?:W*[-/\x{2013}]W*([0-9]{4}))?|([0-9]{3}0)s|([1-9]|1[0-9]|2[01])(?:st|nd|rd|th) century)W*$"
+).replace("W*", r"\p{IsWhite_Space}*")
+
+
+def year_range(c: Column | str) -> Column:
+    """``struct(from_year, to_year, circa)`` of a free-text date; all null where it can't be read.
+
+    Reads ``1907``, ``1907-1910`` (also with a slash or an en dash), ``1960s`` and
+    ``19th century``, each after an optional ``ca.`` or ``c.``.
+    """
+    c = _col(c)
+    circa, first, second, decade, century = (F.regexp_extract(c, YEARS_PATTERN, i) for i in range(1, 6))
+    number = lambda text: F.when(text != "", text.cast("int"))
+    start = F.coalesce(number(first), number(decade), (number(century) - 1) * 100)
+    end = F.coalesce(number(second), number(first), number(decade) + 9, number(century) * 100 - 1)
+    ok = F.coalesce(start <= end, F.lit(False))
+    return F.struct(F.when(ok, start).alias("from_year"), F.when(ok, end).alias("to_year"), F.when(ok, circa != "").alias("circa"))
+
+
 def page_flags(page: Column | str, count: Column | str, size: int = 10) -> Column:
     """``struct(next, previous)`` of a result page."""
     page, count = _col(page), _col(count)

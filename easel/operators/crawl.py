@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from easel.functions import is_json
+from easel.operators.ordering import prior_aggregate, rank_within
+from easel.schemas import PAGE_BODY
 from easel.session import materialize
 from easel.sources.responses import page_elements, page_links, resolve_fetches, successful_bodies, typed_elements
 
@@ -154,3 +157,48 @@ def _diff(cur: DataFrame, prev: DataFrame) -> DataFrame:
         .when(~F.col("_now").eqNullSafe(F.col("_before")), F.lit("updated"))
     )
     return both.select("run_id", "prev_run_id", "id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+def latency_summary(log: DataFrame) -> DataFrame:
+    """Per run and request kind: how many fetches were timed, and their latency percentiles.
+
+    A run's attempts follow each other by fetched_at, fetch_seq and attempt.  The time since
+    the attempt before is the latency, in microseconds, of any attempt but a run's first and
+    those after a failure, which the crawler pauses for.  A percentile is the smallest latency
+    that this share of the group doesn't exceed.  Neither the order nor the percentiles bring a
+    run together in one task.
+    """
+    attempts = log.select("run_id", "kind", "fetch_seq", "attempt", "status", F.unix_micros("fetched_at").alias("at")).dropDuplicates(["fetch_seq", "attempt"])
+    placed = rank_within(attempts, ["run_id"], ["at", "fetch_seq", "attempt"], out="place")
+    timed = prior_aggregate(placed, ["run_id"], "place", F.struct("place", "at", "status"), "before", chunk=1 << 16)
+    latency = F.when(F.col("before.status") == 200, F.col("at") - F.col("before.at"))
+    timed = materialize(timed.select("run_id", "kind", "fetch_seq", "attempt", latency.alias("latency")))
+
+    groups = timed.groupBy("run_id", "kind").agg(F.count("latency").alias("latencies"))
+    ranked = rank_within(timed.where("latency IS NOT NULL"), ["run_id", "kind"], ["latency", "fetch_seq", "attempt"], out="place")
+    last = lambda share: F.floor((F.col("latencies") * share + 99) / 100) - 1
+    wanted = groups.select("run_id", "kind", F.explode(F.array(*[F.struct(F.lit(p).alias("share"), last(p).alias("place")) for p in (50, 90, 99)])).alias("w"))
+    found = ranked.join(wanted.select("run_id", "kind", "w.*"), ["run_id", "kind", "place"]).groupBy("run_id", "kind").agg(
+        *[F.max(F.when(F.col("share") == p, F.col("latency"))).alias(f"p{p}_us") for p in (50, 90, 99)])
+    return groups.join(found, ["run_id", "kind"], "left")
+
+
+def repair_list(log: DataFrame) -> DataFrame:
+    """Links that each crawl still has to fetch to be complete: run_id, kind, url, reason.
+
+    Wanted are all pages and credits that a crawl requested, and those that its pages link to.
+    A link is done once a request of the same run and kind brought valid JSON from it.
+    ``reason`` is malformed, failed or never_requested.
+    """
+    requests = resolve_fetches(log, ["artworks", "artists"]).withColumn("parses", F.coalesce(F.col("ok") & is_json("body"), F.lit(False)))
+    page = F.from_json(F.when(F.col("parses") & (F.col("kind") == "artworks"), F.col("body")), PAGE_BODY)
+    credits = F.transform(page["_embedded"]["artworks"], lambda e: F.from_json(e, "_links struct<artists: struct<href: string>>")["_links"]["artists"]["href"])
+    requests = materialize(requests.select(
+        "run_id", "kind", "url", "ok", "parses", page["_links"]["next"]["href"].alias("next"), credits.alias("credits")))
+    links = requests.select("run_id", F.lit("artworks").alias("kind"), F.col("next").alias("url")).unionByName(
+        requests.select("run_id", F.lit("artists").alias("kind"), F.explode("credits").alias("url"))).where("url IS NOT NULL").distinct()
+    asked = requests.groupBy("run_id", "kind", "url").agg(F.max("ok").alias("ok"), F.max("parses").alias("parses"))
+    crawls = requests.where("kind = 'artworks'").select("run_id").distinct()
+    reason = F.when(F.col("ok"), "malformed").when(F.col("ok").isNotNull(), "failed").otherwise("never_requested")
+    return links.join(asked, ["run_id", "kind", "url"], "full").where(~F.coalesce("parses", F.lit(False))).join(
+        crawls, "run_id", "left_semi").select("run_id", "kind", "url", reason.alias("reason"))

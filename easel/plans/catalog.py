@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from easel.functions import year_range
 from easel.operators import browse, credits, quality
 from easel.session import new_folder
 from easel.sources import sinks, tables
@@ -12,6 +13,12 @@ from easel.sources.responses import ingest_artist_pages
 FEATURED_ARTWORK = "5d0f3a1ea7fe9b41c2000001"
 
 
+def normalize_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Every catalogue row's free-text date as a range of years."""
+    rows = tables.artworks(spark, base).select("id", "seq", year_range("date").alias("years"))
+    return rows.select("id", "seq", "years.*")
+
+
 def lookup_artwork(spark: SparkSession, base: str, artwork_id: str = FEATURED_ARTWORK) -> DataFrame:
     """The served projection of one artwork, by exact id."""
     return browse.lookup_artwork(tables.artworks(spark, base), artwork_id)
@@ -103,6 +110,21 @@ def refetch_artist_links(spark: SparkSession, base: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating what
 # the simpler jobs return; the test suite compares each job with its statement.
 
+_SPACE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*"
+
+NORMALIZE_DATES_SQL = r"""
+WITH t AS (SELECT id, seq, lower(regexp_replace(date, '^{space}|{space}$', '', 'g')) AS d FROM artworks),
+c AS (SELECT id, seq, regexp_matches(d, '^ca?\.') AS circa, regexp_replace(d, '^ca?\.{space}', '') AS d FROM t),
+y AS (SELECT *, CASE WHEN regexp_full_match(d, '[0-9]{4}') THEN [CAST(d AS INT), CAST(d AS INT)]
+                     WHEN regexp_full_match(d, '[0-9]{4}{space}[-/–]{space}[0-9]{4}') THEN [CAST(d[:4] AS INT), CAST(d[-4:] AS INT)]
+                     WHEN regexp_full_match(d, '[0-9]{3}0s') THEN [CAST(d[:4] AS INT), CAST(d[:4] AS INT) + 9]
+                     WHEN regexp_full_match(d, '([1-9]|1[0-9]|2[01])(st|nd|rd|th) century')
+                     THEN [CAST(regexp_extract(d, '^[0-9]+') AS INT) * 100 - 100, CAST(regexp_extract(d, '^[0-9]+') AS INT) * 100 - 1] END AS r FROM c)
+SELECT id, seq, CASE WHEN r[1] <= r[2] THEN r[1] END AS from_year, CASE WHEN r[1] <= r[2] THEN r[2] END AS to_year,
+       CASE WHEN r[1] <= r[2] THEN circa END AS circa
+FROM y
+""".replace("{space}", _SPACE)
+
 LIST_ARTISTS_SQL = """
 SELECT DISTINCT a.name AS name, a.id AS id
 FROM (SELECT unnest(artists) AS a FROM artworks)

@@ -74,6 +74,16 @@ def artist_profiles(spark: SparkSession, base: str) -> DataFrame:
     return discover.artist_profiles(_log(spark, base))
 
 
+def crawl_latency_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Fetch latency percentiles per run and request kind."""
+    return crawl.latency_summary(_log(spark, base))
+
+
+def crawl_repair_list(spark: SparkSession, base: str) -> DataFrame:
+    """Every link that a crawl still has to fetch to be complete, with the reason."""
+    return crawl.repair_list(_log(spark, base))
+
+
 def find_artist_profile(spark: SparkSession, base: str) -> DataFrame:
     """Name search to first artist hit to profile, for every landed artist search."""
     return discover.find_artist_profile(_log(spark, base))
@@ -132,3 +142,13 @@ SELECT kind, attempt, count(*) AS attempts, count(*) FILTER (WHERE status = 200)
        CAST(count(*) FILTER (WHERE status = 200) AS DOUBLE) / count(*) AS success_rate
 FROM d GROUP BY kind, attempt
 """
+
+CRAWL_LATENCY_SUMMARY_SQL = """
+WITH a AS (SELECT DISTINCT ON (fetch_seq, attempt) * FROM responses),
+l AS (SELECT run_id, kind, CASE WHEN lag(status) OVER w = 200 THEN epoch_us(fetched_at) - lag(epoch_us(fetched_at)) OVER w END AS latency
+      FROM a WINDOW w AS (PARTITION BY run_id ORDER BY fetched_at, fetch_seq, attempt)),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, kind ORDER BY latency NULLS LAST) AS r, count(latency) OVER (PARTITION BY run_id, kind) AS n FROM l)
+SELECT run_id, kind, max(n) AS latencies, max(latency) FILTER (WHERE r = (n * 50 + 99) // 100) AS p50_us,
+       max(latency) FILTER (WHERE r = (n * 90 + 99) // 100) AS p90_us, max(latency) FILTER (WHERE r = (n * 99 + 99) // 100) AS p99_us
+FROM r GROUP BY run_id, kind
+"""

@@ -10,8 +10,10 @@ the same rows, whatever order or grouping the rows land in.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from easel.operators import crawl as crawl_ops
@@ -30,6 +32,24 @@ LOG_SEQ_CHUNK = SEQ_STRIDE * 1024
 PLURAL = {"insert": "inserts", "update": "updates", "same": "same", "stale": "stale", "reject": "rejects"}
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their keyed state in RocksDB, not in memory."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Many small stores would else reserve several MB of disk each.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
     """A Parquet folder as a stream, ``files_per_batch`` files per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -101,6 +121,30 @@ def upsert_stream(spark: SparkSession, feed: DataFrame, catalog: DataFrame, root
     return (latest if latest is not None else catalog).select(*CATALOG_COLUMNS)
 
 
+# ---- interactions ---------------------------------------------------------------------
+
+
+def trending_stream(spark: SparkSession, interactions: DataFrame, root: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the ``k`` artworks that most users turned to: day, rank, artwork_id, users.
+
+    Keyed state on disk holds every (day, artwork, user) met and every artwork's users of a
+    day.  It never expires, so rows count for their own day however late, and once however
+    often.  Each micro-batch adds the counts that it raised to ``root/counts``.  Counts only
+    rise, so the highest is the current one, also where a batch was run again.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    turns = interactions.where("artwork_id IS NOT NULL").select(day.alias("day"), "artwork_id", "user_id").dropDuplicates()
+    counts = turns.groupBy("day", "artwork_id").agg(F.count(F.lit(1)).alias("users"))
+    with state_on_disk(spark):
+        query = counts.writeStream.outputMode("update").foreachBatch(lambda raised, _: raised.write.mode("append").parquet(f"{root}/counts"))
+        query.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    layout = "day DATE, artwork_id STRING, users BIGINT"
+    found = spark.read.schema(layout).parquet(f"{root}/counts") if sinks.is_complete(spark, f"{root}/counts") else spark.createDataFrame([], layout)
+    current = found.groupBy("day", "artwork_id").agg(F.max("users").alias("users"))
+    place = F.row_number().over(Window.partitionBy("day").orderBy(F.desc("users"), "artwork_id"))
+    return current.withColumn("rank", place).where(F.col("rank") <= k).select("day", "rank", "artwork_id", "users")
+
+
 # ---- response log -----------------------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from easel.schemas import CHANGES_DDL, RESPONSES_DDL
+from easel.schemas import CHANGES_DDL, INTERACTIONS_DDL, RESPONSES_DDL
 from easel.session import new_folder, stream_path, table_path
 from easel.sources import tables
 from easel.streaming import feeds
@@ -59,3 +59,17 @@ def stream_load_catalog(spark: SparkSession, base: str, out: str | None = None)
     """The full load, appending catalogue rows as pages and credits land."""
     root = out or new_folder(spark, "stream_load_catalog")
     return feeds.load_stream(spark, _log(spark, base), root)
+
+
+def stream_trending_artworks(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Each day's ten artworks with the most users, kept current as interactions stream in."""
+    root = out or new_folder(spark, "stream_trending_artworks")
+    rows = feeds.read_stream(spark, stream_path(table_path(base, "user_interactions")), INTERACTIONS_DDL)
+    return feeds.trending_stream(spark, rows, root)
+
+
+TRENDING_ARTWORKS_SQL = """
+SELECT CAST(ts AS DATE) AS day, row_number() OVER (PARTITION BY CAST(ts AS DATE) ORDER BY count(DISTINCT user_id) DESC, artwork_id) AS rank,
+       artwork_id, count(DISTINCT user_id) AS users
+FROM user_interactions WHERE artwork_id IS NOT NULL GROUP BY CAST(ts AS DATE), artwork_id QUALIFY rank <= 10
+"""

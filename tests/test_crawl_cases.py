@@ -9,8 +9,10 @@ import pytest
 
 from easel.operators import crawl
 from easel.operators.load import load_rows
+from easel.plans import crawl as plans
 from easel.schemas import RESPONSES_DDL, struct_type
 from easel.sources.responses import resolve_fetches
+from tests import logref
 
 API = "https://api.example.invalid/api"
 T0 = dt.datetime(2024, 1, 1)
@@ -75,3 +77,42 @@ def test_load_keeps_partial_crawl_and_credits(log):
     assert rows["w2"].artists == [] and "artists" in rows["w2"].present
     assert rows["w3"].artists is None and "artists" not in rows["w3"].present
     assert rows["w1"].seq == 1_000_000 and rows["w2"].seq == 1_000_001
+
+
+def _missing(rows):
+    """Links to fetch again, by reading the log request by request."""
+    found = logref.requests(rows).values()
+    crawls = {r["run_id"] for r in found if r["kind"] == "artworks"}
+    wanted = {(r["run_id"], r["kind"], r["url"]) for r in found if r["kind"] in ("artworks", "artists")}
+    for r in found:
+        if r["kind"] == "artworks" and r["parses"]:
+            wanted.add((r["run_id"], "artworks", logref.dig(r["parsed"], "_links", "next", "href")))
+            for e in logref.dig(r["parsed"], "_embedded", "artworks") or []:
+                wanted.add((r["run_id"], "artists", logref.dig(e, "_links", "artists", "href")))
+    out = set()
+    for key in wanted:
+        same = [r for r in found if (r["run_id"], r["kind"], r["url"]) == key]
+        if key[0] in crawls and key[2] is not None and not any(r["parses"] for r in same):
+            out.add((*key, "malformed" if any(r["ok"] for r in same) else "failed" if same else "never_requested"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_repair_list_matches_plain_reading(spark, data_root, folder):
+    found = [tuple(r) for r in plans.crawl_repair_list(spark, f"{data_root}/{folder}").collect()]
+    assert len(found) == len(set(found)) > 0
+    assert set(found) == _missing(logref.load(f"{data_root}/{folder}/responses.parquet"))
+
+
+def test_repair_list_tells_why(spark):
+    rows = [
+        _row("c", 1, "artworks", f"{API}/p1", 1, 200, _page(["w1", "w2", "w3", "w4"], f"{API}/p2")),
+        _row("c", 2, "artists", f"{API}/artists?artwork_id=w1", 1, 200, '{"total_count":0}'),
+        _row("c", 3, "artists", f"{API}/artists?artwork_id=w2", 1, 200, '{"total_'),
+        _row("c", 4, "artists", f"{API}/artists?artwork_id=w3", 1, 503, None),
+        _row("c", 5, "artworks", f"{API}/p2", 1, 500, None),
+        _row("c", 6, "artworks", f"{API}/p2", 1, 200, _page([])),
+        _row("other", 7, "artists", f"{API}/artists?artwork_id=w4", 1, 500, None),
+    ]
+    found = crawl.repair_list(spark.createDataFrame(rows, struct_type(RESPONSES_DDL)))
+    assert {(r.run_id, r.url[-2:], r.reason) for r in found.collect()} == {("c", "w2", "malformed"), ("c", "w3", "failed"), ("c", "w4", "never_requested")}

@@ -13,10 +13,11 @@ import pytest
 from easel.operators import changes as ch
 from easel.operators import crawl as crawl_ops
 from easel.operators.load import load_rows
-from easel.schemas import CATALOG_COLUMNS, CHANGES_DDL, RESPONSES_DDL
+from easel.schemas import CATALOG_COLUMNS, CHANGES_DDL, INTERACTIONS_DDL, RESPONSES_DDL
 from easel.sources import tables
 from easel.streaming import feeds
-from tests.test_oracles import norm
+from easel.streaming.jobs import TRENDING_ARTWORKS_SQL
+from tests.test_oracles import duck, norm
 
 
 def _pieces(path: str, key: str, n: int = 4) -> list[pa.Table]:
@@ -107,6 +108,14 @@ def test_fetch_failures_stream_counts_every_attempt_once(spark, scratch, inputs)
     assert +flat == +expected
 
 
+def test_trending_stream_counts_late_and_repeated_rows_once(spark, scratch, inputs):
+    base, _, _, _ = inputs
+    source = f"{base}/user_interactions.parquet"
+    got = _run_twice(spark, scratch, source, "ts", INTERACTIONS_DDL, lambda s, root: feeds.trending_stream(spark, s, root))
+    _, expected = duck(base, TRENDING_ARTWORKS_SQL)
+    assert _bag(got) == Counter(expected)
+
+
 def test_load_stream_equals_batch(spark, scratch, inputs):
     base, _, _, log = inputs
     got = _run_twice(spark, scratch, f"{base}/responses.parquet", "fetch_seq", RESPONSES_DDL,
