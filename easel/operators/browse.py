@@ -186,17 +186,15 @@ def _request_errors(requests: DataFrame) -> DataFrame:
     )
 
 
-def _period_matches(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """Rows per distinct (lo, hi) text range.
+def _period_dates(df: DataFrame, periods: DataFrame) -> DataFrame:
+    """The distinct date texts in each distinct (lo, hi) text range: value, date, rows.
 
-    The range condition is evaluated against the distinct date texts only, not the
-    rows: the distinct period filters (counted first, split into rounds beyond the
-    broadcast limit) meet the distinct dates in a broadcast range join, and the hits
-    return to the rows by an equi-join on ``date``.
+    The range condition meets distinct texts only, never rows: the distinct period filters
+    are counted first, and split into rounds beyond the broadcast limit.
     """
     periods = periods.select("value", "lo", "hi").distinct()
     n = periods.count()
-    dates = df.select("date").where(F.col("date").isNotNull()).distinct()
+    dates = df.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
     if n <= PERIOD_BROADCAST_LIMIT:
         rounds = [periods]
     else:
@@ -207,10 +205,28 @@ def _period_matches(df: DataFrame, periods: DataFrame) -> DataFrame:
     for part in rounds:
         joined = dates.join(
             F.broadcast(part), (F.col("date") >= F.col("lo")) & (F.col("date") <= F.col("hi"))
-        ).select("value", "date")
+        ).select("value", "date", "rows")
         hits = joined if hits is None else hits.unionByName(joined)
-    rows = df.select("id", "seq", "date").where(F.col("date").isNotNull())
-    return rows.join(hits, "date").select(F.lit("period").alias("facet"), "value", "id", "seq")
+    return materialize(hits)
+
+
+def _period_matches(df: DataFrame, listing: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that the wanted pages of each period can hold, and every period's count.
+
+    A period's count is the sum of its dates' counts.  The first n rows of a period are among
+    the first n of each of its dates, so no more than those are read, however many match.
+    """
+    listing = listing.where(F.col("facet") == "period")
+    hits = _period_dates(df, listing)
+    counts = hits.groupBy("value").agg(F.sum("rows").alias("count"))
+    within = listing.join(counts, "value").where((F.col("page") - 1) * size < F.col("count"))
+    needed = within.groupBy("value").agg((F.max("page") * size).alias("needed"))
+    wanted = materialize(hits.join(needed, "value").select("value", "date", "needed"))
+    rows = df.select("id", "seq", "date").join(wanted.select("date").distinct(), "date", "left_semi")
+    placed = rank_within(rows, ["date"], ["id", "seq"], out="place")
+    matches = placed.join(wanted, "date").where(F.col("place") < F.col("needed"))
+    facet = F.lit("period").alias("facet")
+    return matches.select(facet, "value", "id", "seq"), counts.select(facet, "value", "count")
 
 
 def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -238,14 +254,15 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
     by_artist = credited.join(art_filters, credited["artist_id"] == art_filters["value"], "inner").select(
         F.lit("artist").alias("facet"), "value", "id", "seq"
     )
-    by_period = _period_matches(base, filters.where(F.col("facet") == "period"))
+    by_period, period_counts = _period_matches(base, listing, size)
     wants_all = filters.where(F.col("facet") == "all").limit(1).count() > 0
     matches = by_category.unionByName(by_artist).unionByName(by_period)
     if wants_all:
         matches = matches.unionByName(all_rows)
 
     matches = materialize(matches)
-    counts = matches.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = matches.where(F.col("facet") != "period").groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.unionByName(period_counts)
     deepest = listing.groupBy("facet", "value").agg(F.max("page").alias("_deepest"))
     ranked = page_index(matches, ["facet", "value"], size)
     wanted = ranked.join(deepest, ["facet", "value"]).where(F.col("page") <= F.col("_deepest"))

@@ -24,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from easel.session import release_stages, stage_mark
 from easel.sources.sinks import is_complete, list_folders
@@ -133,6 +134,18 @@ class BucketedStore:
         fresh.write.mode("errorifexists").parquet(self._attempt(f"{self.root}/{name}", batch_id))
 
 
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """All rows that complete batches appended to ``name``."""
+        folders = list(self._finished(f"{self.root}/{name}").values())
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def append(self, name: str, batch_id: int, rows: DataFrame, key: str) -> None:
+        """Append those rows to ``name`` whose key no earlier batch appended, once per batch."""
+        if not self.done(name, batch_id):
+            before = self.appended(name, rows.schema).select(key)
+            rows.join(before, key, "left_anti").select(rows.columns).write.mode("errorifexists").parquet(self._attempt(f"{self.root}/{name}", batch_id))
+
+
 def drain(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
     """Run a stream until its source is exhausted, one ``foreachBatch`` call per batch.
 

@@ -247,18 +247,20 @@ def sync_from_log_stream(spark: SparkSession, log: DataFrame, catalog: DataFrame
 
 
 def load_stream(spark: SparkSession, log: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """The full load as pages land: settled rows are appended to ``root/catalog`` once.
+    """The full load as pages land; returns every row as all of the log landed so far gives it.
 
     A row is settled when its artists response of the same crawl has landed, or when
-    it has no artists link.  Rows still waiting read with null artists.
+    it has no artists link.  Each micro-batch appends the newly settled rows to
+    ``root/catalog``, in a folder of its own that counts only once it is complete, so no row is
+    appended twice.  A late attempt or artists response can still change a row: the result
+    joins the current rows with the current credits, whatever was appended before.
     """
     store = _log_store(spark, root, lambda: F.col("fetch_seq"), buckets)
-    catalog_path = f"{root}/catalog"
 
-    def appended() -> DataFrame:
-        if sinks.is_complete(spark, catalog_path):
-            return spark.read.schema(ARTWORKS_DDL).parquet(catalog_path)
-        return spark.createDataFrame([], ARTWORKS_DDL)
+    def latest_credits() -> DataFrame:
+        return store.latest("credits").groupBy("run_id", "url").agg(
+            F.max_by(F.struct("fetch_seq", "artists"), "fetch_seq").alias("c")
+        ).select("run_id", "url", F.col("c.artists").alias("artists"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = store.land(batch, batch_id)
@@ -278,24 +280,17 @@ def load_stream(spark: SparkSession, log: DataFrame, root: str, buckets: int = D
         ).withColumn("_bucket", bucket_of(F.col("fetch_seq"), buckets))
         store.advance("credits", batch_id, touched, credits)
 
-        all_credits = store.latest("credits")
-        latest_credits = all_credits.groupBy("run_id", "url").agg(
-            F.max_by(F.struct("fetch_seq", "artists"), "fetch_seq").alias("c")
-        ).select("run_id", "url", F.col("c.artists").alias("artists"))
         new_keys = credits.select("run_id", F.col("url").alias("artists_href")).distinct()
         all_rows = store.latest("rows")
         candidates = all_rows.where(F.col("_bucket").isin(touched)).unionByName(
             all_rows.join(new_keys, ["run_id", "artists_href"], "left_semi")
         ).drop("_bucket").dropDuplicates(["seq"])
-        enriched = attach_artists(candidates, latest_credits, by_run=True)
-        settled = enriched.where(F.col("enriched") | F.col("_links.artists.href").isNull()).drop("enriched")
-        fresh = settled.join(appended().select("seq"), "seq", "left_anti")
-        sinks.bulk_append(fresh.select(*CATALOG_COLUMNS), catalog_path)
+        enriched = attach_artists(candidates, latest_credits(), by_run=True)
+        settled = enriched.where(F.col("enriched") | F.col("_links.artists.href").isNull())
+        store.append("catalog", batch_id, settled.select(*CATALOG_COLUMNS), "seq")
 
     drain(log, handle, f"{root}/checkpoint", f"load-{uuid.uuid4().hex[:8]}")
-    done = appended()
     rows = store.latest("rows")
     if rows is None:
-        return done
-    waiting = rows.drop("_bucket").join(done.select("seq"), "seq", "left_anti").select(*CATALOG_COLUMNS)
-    return done.unionByName(waiting)
+        return spark.createDataFrame([], ARTWORKS_DDL)
+    return attach_artists(rows, latest_credits(), by_run=True).select(*CATALOG_COLUMNS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 import time
 from collections import Counter
@@ -123,6 +125,25 @@ def test_load_stream_equals_batch(spark, scratch, inputs):
     assert _bag(got, CATALOG_COLUMNS) == _bag(load_rows(log), CATALOG_COLUMNS)
 
 
+def test_late_attempts_and_credits_correct_loaded_rows(spark, scratch):
+    """Made-up log: the second attempt and the first artists response land first."""
+    link = "https://api.example.invalid/api/artists?artwork_id=w"
+    page = lambda title: json.dumps({"_embedded": {"artworks": [{"id": "w", "title": title, "_links": {"artists": {"href": link}}}]}})
+    credit = lambda name: json.dumps({"_embedded": {"artists": [{"id": "a", "name": name}]}})
+    at = dt.datetime(2024, 1, 1)
+    pieces = [
+        [("r", 1, "artworks", "p", 2, 200, page("second"), at), ("r", 2, "artists", link, 1, 200, credit("old"), at)],
+        [("r", 1, "artworks", "p", 1, 200, page("first"), at), ("r", 3, "artists", link, 1, 200, credit("new"), at)],
+    ]
+    rows = None
+    for i, piece in enumerate(pieces):
+        spark.createDataFrame(piece, RESPONSES_DDL).coalesce(1).write.mode("append").parquet(f"{scratch}/feed")
+        rows = feeds.load_stream(spark, feeds.read_stream(spark, f"{scratch}/feed", RESPONSES_DDL), f"{scratch}/state").collect()
+        assert [(r.title, r.artists[0].name) for r in rows] == [[("second", "old")], [("first", "new")]][i]
+    assert _bag(spark.createDataFrame(rows, feeds.ARTWORKS_DDL)) == _bag(load_rows(spark.createDataFrame(sum(pieces, []), RESPONSES_DDL)), CATALOG_COLUMNS)
+    assert spark.read.parquet(f"{scratch}/state/catalog/*").count() == 1
+
+
 def test_sync_from_log_stream_equals_batch(spark, scratch, inputs):
     base, catalog, _, log = inputs
     got = _run_twice(spark, scratch, f"{base}/responses.parquet", "fetch_seq", RESPONSES_DDL,
