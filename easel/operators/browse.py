@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from easel.functions import period_bounds
+from easel.functions import period_bounds, year_range
 from easel.operators.ordering import rank_within
 from easel.session import materialize
 
@@ -186,15 +186,16 @@ def _request_errors(requests: DataFrame) -> DataFrame:
     )
 
 
-def _period_dates(df: DataFrame, periods: DataFrame) -> DataFrame:
-    """The distinct date texts in each distinct (lo, hi) text range: value, date, rows.
+def _period_dates(df: DataFrame, periods: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The distinct date texts that meet each distinct period (lo to hi): value, date, rows.
 
-    The range condition meets distinct texts only, never rows: the distinct period filters
+    ``first`` and ``last`` are what a date covers, both the text itself or its years.  The range condition meets distinct texts only, never rows: the distinct period filters
     are counted first, and split into rounds beyond the broadcast limit.
     """
     periods = periods.select("value", "lo", "hi").distinct()
     n = periods.count()
     dates = df.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
+    dates = dates.select("date", "rows", first.alias("first"), last.alias("last"))
     if n <= PERIOD_BROADCAST_LIMIT:
         rounds = [periods]
     else:
@@ -204,20 +205,20 @@ def _period_dates(df: DataFrame, periods: DataFrame) -> DataFrame:
     hits = None
     for part in rounds:
         joined = dates.join(
-            F.broadcast(part), (F.col("date") >= F.col("lo")) & (F.col("date") <= F.col("hi"))
+            F.broadcast(part), (F.col("last") >= F.col("lo")) & (F.col("first") <= F.col("hi"))
         ).select("value", "date", "rows")
         hits = joined if hits is None else hits.unionByName(joined)
     return materialize(hits)
 
 
-def _period_matches(df: DataFrame, listing: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def _period_matches(df: DataFrame, listing: DataFrame, size: int, first: Column, last: Column) -> tuple[DataFrame, DataFrame]:
     """The rows that the wanted pages of each period can hold, and every period's count.
 
     A period's count is the sum of its dates' counts.  The first n rows of a period are among
     the first n of each of its dates, so no more than those are read, however many match.
     """
     listing = listing.where(F.col("facet") == "period")
-    hits = _period_dates(df, listing)
+    hits = _period_dates(df, listing, first, last)
     counts = hits.groupBy("value").agg(F.sum("rows").alias("count"))
     within = listing.join(counts, "value").where((F.col("page") - 1) * size < F.col("count"))
     needed = within.groupBy("value").agg((F.max("page") * size).alias("needed"))
@@ -229,6 +230,44 @@ def _period_matches(df: DataFrame, listing: DataFrame, size: int) -> tuple[DataF
     return matches.select(facet, "value", "id", "seq"), counts.select(facet, "value", "count")
 
 
+def _listed(listing: DataFrame, matches: DataFrame, counts: DataFrame, size: int) -> DataFrame:
+    """The answers to requests without errors: their pages of ``matches``, and the counts."""
+    deepest = listing.groupBy("facet", "value").agg(F.max("page").alias("_deepest"))
+    ranked = page_index(matches, ["facet", "value"], size)
+    wanted = ranked.join(deepest, ["facet", "value"]).where(F.col("page") <= F.col("_deepest"))
+
+    key = [F.col("r.facet") == F.col("w.facet"), F.col("r.value") == F.col("w.value"),
+           F.col("r.page") == F.col("w.page")]
+    pages = (
+        listing.alias("r").join(wanted.alias("w"), key, "inner")
+        .groupBy(F.col("r.request_id").alias("request_id"))
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("w.pos").alias("pos"), F.col("w.id").alias("id"),
+                                                   F.col("w.seq").alias("seq")))).alias("_rows"))
+    )
+    cnt_key = [F.col("r.facet") == F.col("c.facet"), F.col("r.value") == F.col("c.value")]
+    return (
+        listing.alias("r").join(counts.alias("c"), cnt_key, "left")
+        .select(F.col("r.request_id").alias("request_id"), F.col("r.page").alias("page"),
+                F.coalesce(F.col("c.count"), F.lit(0)).alias("count"))
+        .join(pages, "request_id", "left")
+        .select(
+            "request_id", F.lit(None).cast("string").alias("error"), F.col("count").cast("long").alias("count"),
+            (F.col("page") * size < F.col("count")).alias("next"), (F.col("page") > 1).alias("previous"),
+            F.coalesce(F.transform("_rows", lambda r: F.struct(r["id"].alias("id"), r["seq"].alias("seq"))),
+                       F.array().cast("array<struct<id:string,seq:bigint>>")).alias("results"),
+        )
+    )
+
+
+def _refused(requests: DataFrame) -> DataFrame:
+    """The answers to requests with an error: nothing else."""
+    return requests.where(F.col("error").isNotNull()).select(
+        "request_id", "error", F.lit(None).cast("long").alias("count"), F.lit(None).cast("boolean").alias("next"),
+        F.lit(None).cast("boolean").alias("previous"),
+        F.lit(None).cast("array<struct<id:string,seq:bigint>>").alias("results"),
+    )
+
+
 def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     """Answer a table of browse requests in one job.
 
@@ -254,7 +293,7 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
     by_artist = credited.join(art_filters, credited["artist_id"] == art_filters["value"], "inner").select(
         F.lit("artist").alias("facet"), "value", "id", "seq"
     )
-    by_period, period_counts = _period_matches(base, listing, size)
+    by_period, period_counts = _period_matches(base, listing, size, F.col("date"), F.col("date"))
     wants_all = filters.where(F.col("facet") == "all").limit(1).count() > 0
     matches = by_category.unionByName(by_artist).unionByName(by_period)
     if wants_all:
@@ -263,31 +302,7 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
     matches = materialize(matches)
     counts = matches.where(F.col("facet") != "period").groupBy("facet", "value").agg(F.count(F.lit(1)).alias("count"))
     counts = counts.unionByName(period_counts)
-    deepest = listing.groupBy("facet", "value").agg(F.max("page").alias("_deepest"))
-    ranked = page_index(matches, ["facet", "value"], size)
-    wanted = ranked.join(deepest, ["facet", "value"]).where(F.col("page") <= F.col("_deepest"))
-
-    key = [F.col("r.facet") == F.col("w.facet"), F.col("r.value") == F.col("w.value"),
-           F.col("r.page") == F.col("w.page")]
-    pages = (
-        listing.alias("r").join(wanted.alias("w"), key, "inner")
-        .groupBy(F.col("r.request_id").alias("request_id"))
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("w.pos").alias("pos"), F.col("w.id").alias("id"),
-                                                   F.col("w.seq").alias("seq")))).alias("_rows"))
-    )
-    cnt_key = [F.col("r.facet") == F.col("c.facet"), F.col("r.value") == F.col("c.value")]
-    listed = (
-        listing.alias("r").join(counts.alias("c"), cnt_key, "left")
-        .select(F.col("r.request_id").alias("request_id"), F.col("r.page").alias("page"),
-                F.coalesce(F.col("c.count"), F.lit(0)).alias("count"))
-        .join(pages, "request_id", "left")
-        .select(
-            "request_id", F.lit(None).cast("string").alias("error"), F.col("count").cast("long").alias("count"),
-            (F.col("page") * size < F.col("count")).alias("next"), (F.col("page") > 1).alias("previous"),
-            F.coalesce(F.transform("_rows", lambda r: F.struct(r["id"].alias("id"), r["seq"].alias("seq"))),
-                       F.array().cast("array<struct<id:string,seq:bigint>>")).alias("results"),
-        )
-    )
+    listed = _listed(listing, matches, counts, size)
 
     lowest = df.groupBy("id").agg(F.min("seq").alias("seq"))
     ids = valid.where(F.col("facet") == "id")
@@ -298,12 +313,23 @@ def batch_browse(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> D
         F.when(lowest["seq"].isNotNull(), F.array(F.struct(lowest["id"].alias("id"), lowest["seq"].alias("seq"))))
         .otherwise(F.array().cast("array<struct<id:string,seq:bigint>>")).alias("results"),
     )
-    errors = reqs.where(F.col("error").isNotNull()).select(
-        "request_id", "error", F.lit(None).cast("long").alias("count"), F.lit(None).cast("boolean").alias("next"),
-        F.lit(None).cast("boolean").alias("previous"),
-        F.lit(None).cast("array<struct<id:string,seq:bigint>>").alias("results"),
-    )
-    return listed.unionByName(by_id).unionByName(errors)
+    return listed.unionByName(by_id).unionByName(_refused(reqs))
+
+
+def browse_by_years(df: DataFrame, requests: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Answer the period requests by year: a period finds every date that shares a year with it.
+
+    Both are read by :func:`easel.functions.year_range`.  A period that can't be read is an
+    error; a date that can't matches nothing.  The answers have the form of ``batch_browse``.
+    """
+    years, page = year_range("value"), F.coalesce("page", F.lit(1)).cast("long")
+    asked = requests.where(F.col("facet") == "period").select(
+        "request_id", "facet", "value", page.alias("page"), years["from_year"].alias("lo"), years["to_year"].alias("hi"))
+    asked = asked.withColumn("error", F.when(F.col("value").isNotNull() & F.col("lo").isNull(), "bad_period").when(F.col("page") < 1, "bad_page"))
+    listing = asked.where(F.col("error").isNull())
+    covered = year_range("date")
+    matches, counts = _period_matches(df.select("id", "seq", "date"), listing, size, covered["from_year"], covered["to_year"])
+    return _listed(listing, matches, counts, size).unionByName(_refused(asked))
 
 
 # ---- single-request routes ---------------------------------------------------------

@@ -49,6 +49,11 @@ def batch_browse(spark: SparkSession, base: str) -> DataFrame:
     return browse.batch_browse(tables.artworks(spark, base), tables.browse_requests(spark, base))
 
 
+def browse_by_years(spark: SparkSession, base: str) -> DataFrame:
+    """Answers the period requests by the years that dates stand for."""
+    return browse.browse_by_years(tables.artworks(spark, base), tables.browse_requests(spark, base))
+
+
 def page_index_category(spark: SparkSession, base: str) -> DataFrame:
     """Page and slot of every row in its category listing."""
     return browse.page_index_category(tables.artworks(spark, base))
