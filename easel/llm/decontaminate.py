@@ -77,12 +77,20 @@ class Index:
         yield from sorted(set(zip(window[close].tolist(), item[close].tolist(), strict=True)))
 
     def similarity(self, item: int, shingles: np.ndarray, weights: np.ndarray) -> float:
+        """Weighted Jaccard index; a shingle counts as often as it occurs, as in fingerprints."""
         a, b = self.at[item], self.at[item + 1]
-        one, two = dict(zip(self.shingles[a:b].tolist(), self.weights[a:b].tolist(), strict=True)), dict(zip(shingles.tolist(), weights.tolist(), strict=True))
-        common = sum(w for s, w in one.items() if s in two)
+        one, two = _totals(self.shingles[a:b], self.weights[a:b]), _totals(shingles, weights)
+        common = sum(min(w, two[s]) for s, w in one.items() if s in two)
         return common / max(1, sum(one.values()) + sum(two.values()) - common)
 
 
+def _totals(shingles: np.ndarray, weights: np.ndarray) -> dict[int, int]:
+    total: dict[int, int] = {}
+    for shingle, weight in zip(shingles.tolist(), weights.tolist(), strict=True):
+        total[shingle] = total.get(shingle, 0) + weight
+    return total
+
+
 def _search(index: Index, names: list, words: int, threshold: float, weight: np.ndarray):
     def in_text(shingles: np.ndarray, weights: np.ndarray, hit: np.ndarray) -> dict[int, tuple[float, int]]:
         total, known = (np.concatenate([[0], np.cumsum(x)]) for x in (weights, weights * hit))

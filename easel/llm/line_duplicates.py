@@ -164,13 +164,13 @@ def without_similar_lines(docs: DataFrame, words: int = 5, percent: int = 80) ->
     A line matches when the Jaccard similarity of its ``words``-word shingles with those
     of an earlier line is ``percent`` or more; a shorter line matches an equal one.  Lines
     without words stay.  A null or empty text, and a row without ``doc_id``, stays as it is.  Rows that
-    repeat an id lose the same lines.  All other columns pass through.
+    repeat an id lose the same lines.  All other columns pass through, but an earlier ``lines_removed``.
     """
     gone = similar_lines(docs, words, percent).groupBy(F.col("doc_id").alias("_of")).agg(F.sort_array(F.collect_set("line")).alias("_gone"))
     joined = docs.join(gone, F.col("doc_id") == F.col("_of"), "left")
     kept = F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_gone", i.cast("long")))
     return joined.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns],
+        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"],
         F.coalesce(F.size("_gone"), F.lit(0)).alias("lines_removed"),
     )
 

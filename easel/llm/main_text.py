@@ -3,7 +3,7 @@
 Each block element gets features: subtree text per tag, share of link text, depth, place
 and weight among its siblings, and what its own and its ancestors' names and attribute
 words say (article, main ... or menu, advert, comments ...).  Gradient-boosted trees,
-grown on pages that mark their article, estimate whether a node holds main text.  Half
+grown on pages with an ``article`` element, estimate whether a node holds main text.  Half
 the training nodes have their name hints blanked, so that the shape of a page counts too.
 Decoding picks the likeliest choice in which nothing is kept below a dropped node.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,9 +37,12 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track"}
 #: An open element of these closes when the other starts.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}, "head": {"body"}}
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+"
+#: Comments and elements without readable text, whole; then single tags.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|svg|button)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|iframe|button)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
+    rf"|<svg(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</svg\s*>|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[!?/][^>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -49,9 +53,11 @@ class Page:
     """Block nodes in page order (a parent before its children) and their pieces of text."""
 
     def __init__(self, source: str):
-        self.parent, self.hint, self.depth = [-1], [0], [0]
+        self.parent, self.hint, self.depth, self.article = [-1], [0], [0], [False]
         self.pieces: list[tuple[int, str, bool]] = []  # node, text, is it a link's
         stack, links, at = [("", 0)], 0, 0
+        open_names: Counter = Counter()
+        inline_open = 0  # inline elements on the stack: those named as surroundings, and all within them
         for token in TOKEN.finditer(source):
             if token.start() > at:
                 self.pieces.append((stack[-1][1], html.unescape(source[at : token.start()]), links > 0))
@@ -59,30 +65,43 @@ class Page:
             name = (token[3] or "").lower()
             if not name:
                 continue
+            inline = name in INLINE or "-" in name
             if name == "a":
                 links = max(0, links + (-1 if token[2] else 1))
             if token[2]:
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i][0] == name:
-                        inline = all(n in INLINE for n, _ in stack[i:])
-                        del stack[i:]
-                        self.pieces += [] if inline else [(stack[-1][1], " ", False)]
-                        break
+                if open_names[name]:
+                    only_inline = True
+                    while True:
+                        closed, _ = stack.pop()
+                        open_names[closed] -= 1
+                        is_inline = closed in INLINE or "-" in closed
+                        inline_open -= is_inline
+                        only_inline &= is_inline
+                        if closed == name:
+                            break
+                    self.pieces += [] if only_inline else [(stack[-1][1], " ", False)]
                 continue
-            if name in VOID:
+            if name in VOID or name == "svg":
                 self.pieces += [(stack[-1][1], " ", False)] if name in ("br", "hr") else []
                 continue
             hint = self._hint(name, token[4])
-            if name in INLINE and hint >= 0:
+            if inline and hint >= 0:
+                if inline_open:  # its end must not be taken for that of the element around it
+                    stack.append((name, stack[-1][1]))
+                    open_names[name] += 1
+                    inline_open += 1
                 continue
-            if name not in INLINE:
+            if not inline:
                 while len(stack) > 1 and (name in CLOSED_BY.get(stack[-1][0], ()) or stack[-1][0] == "p"):
-                    stack.pop()
+                    open_names[stack.pop()[0]] -= 1
                 self.pieces.append((stack[-1][1], " ", False))
+            inline_open += inline
             self.parent.append(stack[-1][1])
             self.hint.append(hint)
             self.depth.append(len(stack))
+            self.article.append(name == "article")
             stack.append((name, len(self.parent) - 1))
+            open_names[name] += 1
         if at < len(source):
             self.pieces.append((stack[-1][1], html.unescape(source[at:]), False))
 
@@ -120,16 +139,14 @@ class Page:
         return out
 
     def labels(self) -> list[int]:
-        """Whether nodes hold text of the marked article; nothing for pages without one."""
+        """Whether nodes stand in an ``article`` element or hold one; nothing for pages without one."""
         n = len(self.parent)
-        state, holds = self.hint[:], [0] * n
+        within = self.article[:]
         for i in range(1, n):
-            up = state[self.parent[i]]
-            state[i] = -1 if up < 0 or self.hint[i] < 0 else max(up, self.hint[i])
-        for i in range(n - 1, -1, -1):
-            holds[i] |= state[i] > 0
-            if i:
-                holds[self.parent[i]] |= holds[i]
+            within[i] |= within[self.parent[i]]
+        holds = within[:]
+        for i in range(n - 1, 0, -1):
+            holds[self.parent[i]] |= holds[i]
         return [int(h) for h in holds] if holds[0] else []
 
     def text(self, chance: np.ndarray) -> str:
@@ -212,16 +229,16 @@ def main_text(pages: DataFrame, model=None) -> DataFrame:
     model = model or fit(pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "_html", 1 << 20):
-            read = [Page(source or "") for source in batch.column("_html").to_pylist()]
+        for batch in by_size(batches, "html", 1 << 20):
+            read = [Page(source or "") for source in batch.column("html").to_pylist()]
             x = [page.features() for page in read]
             chance = np.split(model(np.concatenate(x)), np.cumsum([len(f) for f in x])[:-1])
             # A page unlike any with a marked article may keep nothing; then all but named surroundings counts.
             texts = [page.text(p) or page.text(hints_only(f)) for page, p, f in zip(read, chance, x, strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*batch.schema.names[:-1], "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     rest = pages.drop("text")
-    return rest.withColumn("_html", F.col("html")).mapInArrow(run, rest.select("*", F.lit(None).cast("string").alias("text")).schema)
+    return rest.mapInArrow(run, rest.select("*", F.lit(None).cast("string").alias("text")).schema)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,18 +69,19 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
 
 
 def encoder(path: str) -> Callable[[str], np.ndarray]:
-    """Maps a text to the token ids of a tokenizer file, without special tokens.
+    """Maps a text to the token ids of a tokenizer file; no special tokens are added to it.
 
-    Plain byte-level vocabularies run in ``tiktoken``, which gives the same ids several
+    A special token written out in the text becomes that token.  Plain byte-level vocabularies run in ``tiktoken``, which gives the same ids several
     times faster; all others in ``tokenizers``.
     """
     with open(path, encoding="utf-8") as file:
-        ranks = _merge_ranks(json.load(file))
-    if ranks:
-        fast = tiktoken.Encoding("byte level", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: np.array(fast.encode_ordinary(text), "<u4")
+        spec = json.load(file)
+    ranks, added = _merge_ranks(spec), spec.get("added_tokens") or []
+    if ranks and not any(t.get(k) for t in added for k in ("single_word", "lstrip", "rstrip")):
+        special = {t["content"]: t["id"] for t in added}
+        fast = tiktoken.Encoding("byte level", pat_str=UNITS, mergeable_ranks=ranks, special_tokens=special)
+        return lambda text: np.array(fast.encode(text, allowed_special="all") if any(t in text for t in special) else fast.encode_ordinary(text), "<u4")
     whole = Tokenizer.from_file(path)
-    whole.encode_special_tokens = True
     return lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, "<u4")
 
 

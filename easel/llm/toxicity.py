@@ -177,8 +177,8 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "_text"):
-            texts, scores, spans = batch.column("_text"), [], []
+        for batch in by_size(batches):
+            texts, scores, spans = batch.column("text"), [], []
             for row, (n, found) in enumerate(_scan(texts, model.weights)):
                 score, passages = model.score(n, found)
                 if passages:
@@ -187,11 +187,11 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
                 scores.append(score)
                 spans.append([{"first": a, "end": b, "score": s} for a, b, s in passages])
             kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64()), pa.array(spans, kind)], [*batch.schema.names[:-1], "toxicity", "toxic_passages"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(spans, kind)], [*batch.schema.names, "toxicity", "toxic_passages"])
 
     rest = docs.drop("toxicity", "toxic_passages")
     schema = rest.select("*", F.lit(None).cast("double").alias("toxicity"), F.lit(None).cast("array<struct<first: long, end: long, score: double>>").alias("toxic_passages")).schema
-    return rest.withColumn("_text", F.col("text")).mapInArrow(run, schema)
+    return rest.mapInArrow(run, schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,7 +132,6 @@ def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(packing.default_tokenizer())
-    tokenizer.encode_special_tokens = True
     rows = packing.pack_documents(docs, packing.default_tokenizer(), size=64, keep_ids=True).collect()
     ids: dict[int, list[int]] = {}
     for r in sorted(rows, key=lambda r: (r["doc_id"], r["start"])):
@@ -153,7 +152,6 @@ def test_encoder_gives_the_ids_of_the_file(name):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     encode, draw = packing.encoder(path), np.random.default_rng(3)
     mixed = ["".join(draw.choice(list("ab '\n\t.1sd\u00e9\r-<|\u00a0\u4e2d\u0663"), 40)) for _ in range(500)]
     for text in ["", "<|endoftext|>", "it's IT'S 'll", " " * 900 + "x", "ab" * 900, *mixed]:
@@ -217,3 +215,17 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         kept = stage(spark, docs, folder)
         assert kept.columns == docs.columns and kept.count() > 0.9 * docs.count()
     assert corpus_pipeline.run(spark, folder).where("length > 2048").count() == 0
+
+
+def test_an_earlier_count_of_removed_lines_is_replaced(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", 7), (2, "a b c d e f", 7)], "doc_id long, text string, lines_removed int")
+    assert sorted(map(tuple, line_duplicates.without_similar_lines(docs).collect())) == [(1, "a b c d e f", 0), (2, "", 1)]
+
+
+def test_benchmark_items_with_repeated_passages(spark):
+    """An item that says one passage many times is found where most of its text stands."""
+    refrain, rest = " ".join(f"refrain{i}" for i in range(8)), [f"word{i}" for i in range(30)]
+    item = " ".join([refrain] * 6 + rest)
+    docs = spark.createDataFrame([(1, "before it " + " ".join([refrain] * 6 + rest[:26]) + " after it"), (2, refrain)], "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 5)]

@@ -57,3 +57,21 @@ def test_surroundings_of_many_kinds_go(spark, odd):
     texts = [r["text"] for r in main_text.main_text(pages, model).orderBy("page_id").collect()]
     assert texts[1:] == ["", ""]
     assert texts[0] == "Title One & two, a long text that goes on. Short."
+
+
+@pytest.mark.parametrize(("source", "text"), [
+    ("<p>One <svg viewBox='0'/> two</p><p>three</p>", "One two three"),
+    ("<p>One <svg><title>icon</title></svg>two <svg-icon name=x></svg-icon>three</p>", "One two three"),
+    ("<p>One</p><span class='ad'>Buy <span>this</span> now</span><p>two</p>", "One two"),
+    ("<div><span class='ad'><div>Buy <b>this</b> <span>and</span> that</div> now</span> One</div>", "One"),
+    ("<p>One <b>bo<i>ld</i></b>ly</i></p>two", "One boldly two"),
+    ("<script-note>One</script-note> two", "One two"),
+])
+def test_tags_are_read_whole(source, text):
+    page = main_text.Page(source)
+    assert page.text(main_text.hints_only(page.features())) == text
+
+
+def test_deep_pages_take_linear_time():
+    page = main_text.Page("<div>" * 60_000 + "end" + "</section>" * 60_000)
+    assert page.text(main_text.hints_only(page.features())) == "end"
