@@ -19,7 +19,6 @@ from easel.functions.columns import (
     query_param,
     resource_link,
     token_set,
-    valid_instant,
     year_range,
 )
 
@@ -42,6 +41,5 @@ __all__ = [
     "query_param",
     "resource_link",
     "token_set",
-    "valid_instant",
     "year_range",
 ]

@@ -56,11 +56,6 @@ def field_or_default(raw: Column | str, path: str, default: str) -> Column:
     return F.when(has_key(parent, key), value).otherwise(F.lit(default))
 
 
-def valid_instant(c: Column | str) -> Column:
-    """True when text is ``YYYY-MM-DDTHH:MM:SS`` plus ``Z``, ``+HH:MM`` or ``+HHMM``."""
-    return parse_instant(c).isNotNull()
-
-
 def parse_instant(c: Column | str) -> Column:
     """The instant written as ISO text with an offset, or null when not in that form."""
     c = _col(c)
@@ -148,6 +143,6 @@ def year_range(c: Column | str) -> Column:
 
 
 def page_flags(page: Column | str, count: Column | str, size: int = 10) -> Column:
-    """``struct(next, previous)`` of a result page."""
-    page, count = _col(page), _col(count)
+    """``struct(next, previous)`` of a result page; a null page is the first."""
+    page, count = F.coalesce(_col(page), F.lit(1)), _col(count)
     return F.struct((page.cast("long") * size < count).alias("next"), (page > 1).alias("previous"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from easel.functions import period_bounds, year_range
+from easel.functions import page_flags, period_bounds, year_range
 from easel.operators.ordering import rank_within
 from easel.session import materialize
 
@@ -252,7 +252,7 @@ def _listed(listing: DataFrame, matches: DataFrame, counts: DataFrame, size: int
         .join(pages, "request_id", "left")
         .select(
             "request_id", F.lit(None).cast("string").alias("error"), F.col("count").cast("long").alias("count"),
-            (F.col("page") * size < F.col("count")).alias("next"), (F.col("page") > 1).alias("previous"),
+            page_flags("page", "count", size)["next"].alias("next"), page_flags("page", "count", size)["previous"].alias("previous"),
             F.coalesce(F.transform("_rows", lambda r: F.struct(r["id"].alias("id"), r["seq"].alias("seq"))),
                        F.array().cast("array<struct<id:string,seq:bigint>>")).alias("results"),
         )

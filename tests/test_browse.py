@@ -99,3 +99,16 @@ def test_field_or_default(spark):
     df = spark.createDataFrame([('{"name":"x"}',), ('{"biography":null}',), ('{"biography":""}',)], "b string")
     got = [r.v for r in df.select(field_or_default(F.col("b"), "biography", "none").alias("v")).collect()]
     assert got == ["none", None, ""]
+
+
+def test_page_flags_and_resource_links(spark):
+    from pyspark.sql import functions as F
+
+    from easel.functions import page_flags, resource_link
+
+    pages = spark.createDataFrame([(None, 11), (1, 10), (2, 20), (2, 21), (2147483647, 5)], "page int, count long")
+    assert [tuple(r.f) for r in pages.select(page_flags("page", "count").alias("f")).collect()] == [
+        (True, False), (False, False), (False, True), (True, True), (False, True)]
+    base = F.lit("https://api.example.invalid/api")
+    links = spark.range(1).select(*[resource_link(base, kind, F.lit("x1")) for kind in ("profile", "similar", "artists")]).first()
+    assert [link.removeprefix("https://api.example.invalid/api") for link in links] == ["/artists/x1", "/artworks/x1/similar", "/artists?artwork_id=x1"]
