@@ -15,6 +15,7 @@ from easel.functions.columns import (
     last_path_segment,
     page_flags,
     parse_instant,
+    percent_encoded,
     period_bounds,
     query_param,
     resource_link,
@@ -37,6 +38,7 @@ __all__ = [
     "last_path_segment",
     "page_flags",
     "parse_instant",
+    "percent_encoded",
     "period_bounds",
     "query_param",
     "resource_link",

@@ -82,6 +82,14 @@ def query_param(url: Column | str, name: str) -> Column:
     return F.when(url.rlike(pattern), F.coalesce(F.try_url_decode(raw), raw))
 
 
+def percent_encoded(c: Column | str) -> Column:
+    """Text as a URL's query value: UTF-8, with all but letters, digits and ``-._~`` as %XX."""
+    encoded = F.url_encode(_col(c))  # the form encoding, which differs in three characters
+    for written, wanted in (("+", "%20"), ("*", "%2A"), ("%7E", "~")):
+        encoded = F.replace(encoded, F.lit(written), F.lit(wanted))
+    return encoded
+
+
 def resource_link(base: Column | str, kind: str, ident: Column | str) -> Column:
     """The upstream URL of an artist profile or of an artwork's similar list."""
     base, ident = _col(base), _col(ident)

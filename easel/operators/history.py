@@ -7,9 +7,12 @@ Both are running computations in seq order per id (and per field), done with
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from easel.functions import parse_instant
 from easel.operators.changes import ACCEPTED, label_versions, stored_state
 from easel.operators.ordering import prior_aggregate
 from easel.schemas import VERSION_FIELDS
@@ -37,6 +40,29 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def artwork_states(catalog: DataFrame, changes: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The states of :func:`catalog_history` with what they hold: id, version, valid_from, ``fields``, artist_ids.
+
+    A version only sets the fields it carries, explicit nulls included; versions never carry
+    credits, so those stay as stored.
+    """
+    artist_ids = F.transform("artists", lambda a: a["id"]).alias("artist_ids")
+    stored = catalog.where("id IS NOT NULL").groupBy("id").agg(F.min_by(F.struct("updated_at", artist_ids, *fields), "seq").alias("r")).select(
+        "id", parse_instant("r.updated_at").alias("valid_from"), F.lit(STORED_ORDER).alias("_order"), "r.artist_ids",
+        *[F.struct(F.lit(STORED_ORDER).alias("at"), F.col(f"r.{f}").alias("v")).alias(f) for f in fields])
+    credits = stored.select("id", "artist_ids")
+    accepted = label_versions(catalog, changes).where(F.col("label").isin(*ACCEPTED)).select(
+        "id", F.col("ts").alias("valid_from"), F.col("seq").alias("_order"),
+        *[F.when(F.array_contains("present", f), F.struct(F.col("seq").alias("at"), F.col(f).alias("v"))).alias(f) for f in fields])
+    states = materialize(stored.drop("artist_ids").unionByName(accepted))
+    states = prior_aggregate(states, ["id"], "_order", F.lit(1), "_before", how="sum")
+    for f in fields:
+        states = prior_aggregate(states, ["id"], "_order", f, f"_earlier_{f}")
+    return states.join(credits, "id", "left").select(
+        "id", F.coalesce("_before", F.lit(0)).cast("int").alias("version"), "valid_from",
+        *[F.coalesce(f, f"_earlier_{f}")["v"].alias(f) for f in fields], "artist_ids")
+
+
 def _value_text(field: str):
     """A comparable text of a field value; whole structs and lists compare by value."""
     return F.to_json(F.struct(F.col(field).alias("v")), {"ignoreNullFields": "false"})

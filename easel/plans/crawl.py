@@ -9,6 +9,8 @@ from easel.operators import crawl, credits, discover
 from easel.sources import responses as rs
 from easel.sources import tables
 
+API = "https://api.example.invalid/api"
+
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
     return tables.responses(spark, base)
@@ -94,6 +96,11 @@ def recommend_by_title(spark: SparkSession, base: str) -> DataFrame:
     return discover.recommend_by_title(_log(spark, base))
 
 
+def discovery_fetch_plan(spark: SparkSession, base: str, api: str = API) -> DataFrame:
+    """The fetcher's work list: every request still needed to answer the users' name searches."""
+    return discover.fetch_plan(_log(spark, base), tables.search_queries(spark, base), api)
+
+
 def build_artist_dim(spark: SparkSession, base: str) -> DataFrame:
     """Artist dimension: usual credit attributes, artwork count and biography."""
     catalog = tables.artworks(spark, base)
@@ -152,3 +159,22 @@ SELECT run_id, kind, max(n) AS latencies, max(latency) FILTER (WHERE r = (n * 50
        max(latency) FILTER (WHERE r = (n * 90 + 99) // 100) AS p90_us, max(latency) FILTER (WHERE r = (n * 99 + 99) // 100) AS p99_us
 FROM r GROUP BY run_id, kind
 """
+
+DISCOVERY_FETCH_PLAN_SQL = _REQUESTS.rstrip() + f""",
+u AS (SELECT kind, url, fetch_seq, CAST(body AS JSON) AS body, url_decode(regexp_extract(url, '[?&]q=([^&#]*)', 1)) AS text,
+             regexp_extract(url, '[?&]type=([^&#]*)', 1) AS form FROM q WHERE used_attempt IS NOT NULL AND coalesce(json_valid(body), false)),
+asked AS (SELECT q AS text, '' AS form FROM search_queries WHERE q <> '' AND (type IS NULL OR type = 'artist')
+          UNION SELECT q, 'artwork' FROM search_queries WHERE q <> '' AND (type IS NULL OR type = 'artwork')),
+hits AS (SELECT fetch_seq, form, unnest(CAST(body->'$._embedded.results' AS JSON[])) AS hit,
+                generate_subscripts(CAST(body->'$._embedded.results' AS JSON[]), 1) AS place FROM u WHERE kind = 'search'),
+firsts AS (SELECT form, regexp_extract(hit->>'$._links.self.href', '[^/]*$') AS ref FROM hits
+           WHERE form = 'artwork' OR (form = '' AND hit->>'$.type' = 'artist')
+           QUALIFY row_number() OVER (PARTITION BY fetch_seq ORDER BY place) = 1)
+SELECT 'search' AS kind, '{API}/search?q=' || url_encode(text) || CASE form WHEN '' THEN '' ELSE '&type=artwork' END AS url
+FROM asked WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.kind = 'search' AND u.text = asked.text AND u.form = asked.form)
+UNION SELECT 'profile', '{API}/artists/' || ref FROM firsts
+WHERE form = '' AND ref <> '' AND ref NOT IN (SELECT regexp_extract(url, '[^/]*$') FROM u WHERE kind = 'profile')
+UNION SELECT 'similar', '{API}/artworks?similar_to_artwork_id=' || ref FROM firsts
+WHERE form = 'artwork' AND ref <> '' AND ref NOT IN (
+    SELECT regexp_extract(url, '(similar_to_artwork_id=|/artworks/)([^/&?#]+)(/similar)?$', 2) FROM u WHERE kind = 'similar')
+"""

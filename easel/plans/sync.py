@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from easel.operators import changes as ch
-from easel.operators import history
+from easel.operators import history, training
 from easel.session import new_folder
 from easel.sources import sinks, tables
 
@@ -88,6 +88,11 @@ def changed_fields_summary(spark: SparkSession, base: str) -> DataFrame:
     return history.changed_fields_summary(*_inputs(spark, base))
 
 
+def interaction_features(spark: SparkSession, base: str) -> DataFrame:
+    """Training table: every user action with its artwork's features as they stood at that moment."""
+    return training.interaction_features(*_inputs(spark, base), tables.user_interactions(spark, base))
+
+
 # Reference SQL (DuckDB) for the version checks and labels.
 
 
@@ -159,3 +164,21 @@ SELECT category, count(*) AS artworks,
          / count(*) AS behind_share
 FROM rows LEFT JOIN newest USING (id) GROUP BY category
 """.replace("{stored}", _instant_sql("updated_at"))
+
+INTERACTION_FEATURES_SQL = _LABELS.rstrip() + """,
+states AS (
+  SELECT id, seq, true AS stored, {stored} AS since, {'v': category} AS category, {'v': medium} AS medium,
+         list_transform(artists, lambda a: a.id) AS artist_ids
+  FROM artworks QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1
+  UNION ALL
+  SELECT id, seq, false, ts, CASE WHEN list_contains(present, 'category') THEN {'v': category} END,
+         CASE WHEN list_contains(present, 'medium') THEN {'v': medium} END, NULL
+  FROM (SELECT DISTINCT ON (seq) seq, present, category, medium FROM artwork_changes) JOIN labelled USING (seq) WHERE label IN ('insert', 'update')),
+held AS (
+  SELECT id, since, lead(since) OVER w AS until, CAST(row_number() OVER w - 1 AS INTEGER) AS version, last_value(category IGNORE NULLS) OVER w AS category,
+         last_value(medium IGNORE NULLS) OVER w AS medium, last_value(artist_ids IGNORE NULLS) OVER w AS artist_ids
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY stored DESC, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+actions AS (SELECT DISTINCT ON (interaction_id) * FROM user_interactions)
+SELECT interaction_id, user_id, artwork_id, action, a.ts, version, held.category.v AS category, held.medium.v AS medium, artist_ids
+FROM actions a LEFT JOIN held ON id = artwork_id AND (since IS NULL OR since <= a.ts) AND (until IS NULL OR until > a.ts)
+""".replace("{stored}", _instant_sql("updated_at"))

@@ -201,16 +201,11 @@ def ingest_artist_pages(log: DataFrame, per_run: bool = False, bodies: DataFrame
 # ---- search, profile and similar responses ------------------------------------------
 
 
-def ingest_search_results(log: DataFrame) -> DataFrame:
-    """Ranked hit rows of every parseable search response, with its query text."""
-    bodies = parsed_bodies(log, "search")
+def search_hits(searches: DataFrame) -> DataFrame:
+    """Ranked hit rows of search responses (run_id, fetch_seq, q, type_param, body)."""
     hits = F.from_json("body", SEARCH_BODY).getField("_embedded").getField("results")
     return (
-        bodies.select(
-            "run_id", "fetch_seq",
-            query_param("url", "q").alias("q"), query_param("url", "type").alias("type_param"),
-            F.posexplode(hits),
-        )
+        searches.select("run_id", "fetch_seq", "q", "type_param", F.posexplode(hits))
         .select(
             "run_id", "fetch_seq", "q", "type_param", (F.col("pos") + 1).cast("int").alias("rank"),
             F.col("col.type").alias("type"), F.col("col.title").alias("title"),
@@ -220,6 +215,12 @@ def ingest_search_results(log: DataFrame) -> DataFrame:
     )
 
 
+def ingest_search_results(log: DataFrame) -> DataFrame:
+    """Ranked hit rows of every parseable search response, with its query text."""
+    return search_hits(parsed_bodies(log, "search").select(
+        "run_id", "fetch_seq", query_param("url", "q").alias("q"), query_param("url", "type").alias("type_param"), "body"))
+
+
 def similar_seed(url: Column | str) -> Column:
     """The seed artwork id of a similar request, from either URL form."""
     url = F.col(url) if isinstance(url, str) else url
