@@ -10,6 +10,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 
 from easel.operators import tastes
+from easel.operators.together import also_viewed
 from easel.plans import discover
 from easel.sources import tables
 from tests.test_similarity import _candidate, _features, _jaccard, _rep
@@ -82,3 +83,18 @@ def test_learned_tastes_beat_popularity(spark, data_root, scratch):
     saved = {r.method: r.hits for r in spark.read.json(f"{scratch}/tastes/metrics").collect()}
     assert saved == {"tastes": hits, "popular": popular_hits(known, held)}
     assert ALSModel.load(f"{scratch}/tastes/model").rank == tastes.RANK
+
+
+@pytest.mark.parametrize("bounds", [(2,), (9, 4, 2)])
+def test_artworks_viewed_together(spark, bounds):
+    # User 0 turned to everything, user 1 to every second artwork, the others to a few each.
+    ids = [f"w{i:02d}" for i in range(40)]
+    seen = [(0, i) for i in ids] + [(1, i) for i in ids[::2]] + [(u, ids[(u * u + j * j * 3) % 23]) for u in range(2, 60) for j in range(u % 5)]
+    seen += [(0, ids[3]), (0, None), (70, "elsewhere"), (71, "elsewhere"), (71, ids[0])]
+    users = {i: {u for u, x in seen if x == i} for i in ids}
+    want = {}
+    for a in ids:
+        shared = sorted((-len(users[a] & users[b]), b) for b in ids if b != a and users[a] & users[b])[:4]
+        want |= {(a, r + 1): (b, -n) for r, (n, b) in enumerate(shared)}
+    found = also_viewed(spark.createDataFrame([(i,) for i in ids], "id string"), spark.createDataFrame(seen, "user_id long, artwork_id string"), k=4, bounds=bounds).collect()
+    assert len(found) == len(want) and {(r.seed_id, r.rank): (r.id, r.users) for r in found} == want
