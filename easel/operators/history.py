@@ -51,7 +51,8 @@ def artwork_states(catalog: DataFrame, changes: DataFrame, fields: Sequence[str]
         "id", parse_instant("r.updated_at").alias("valid_from"), F.lit(STORED_ORDER).alias("_order"), "r.artist_ids",
         *[F.struct(F.lit(STORED_ORDER).alias("at"), F.col(f"r.{f}").alias("v")).alias(f) for f in fields])
     credits = stored.select("id", "artist_ids")
-    accepted = label_versions(catalog, changes).where(F.col("label").isin(*ACCEPTED)).select(
+    versions = changes.select("seq", "batch_id", "id", "created_at", "updated_at", "present", *fields)
+    accepted = label_versions(catalog, versions).where(F.col("label").isin(*ACCEPTED)).select(
         "id", F.col("ts").alias("valid_from"), F.col("seq").alias("_order"),
         *[F.when(F.array_contains("present", f), F.struct(F.col("seq").alias("at"), F.col(f).alias("v"))).alias(f) for f in fields])
     states = materialize(stored.drop("artist_ids").unionByName(accepted))
