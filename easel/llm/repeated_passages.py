@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from easel.llm.staging import Stages
+from easel.llm.staging import Stages, bit_map, is_set
 from easel.llm.words import _BASE, _INVERSE, _VALUE, _power, by_size, mix, text_buffer
 from easel.session import table_path
 
@@ -28,7 +28,7 @@ WINDOW, PIECE = 200, 64
 #: An anchor lies in windows that start up to this much before it.
 REACH = WINDOW - PIECE
 #: Size of the table of repeated anchors that all tasks hold; false hits only cost work.
-MARKS = 1 << 24
+MARKS = 1 << 27
 #: Surroundings whose windows are hashed in one step.
 ROWS_AT_ONCE = 1000
 
@@ -80,7 +80,7 @@ def _surroundings(repeated: np.ndarray):
             data, at = text_buffer(batch.column("text"))
             places, hashes = _anchors(data, at)
             bit = (hashes >> np.uint64(8)).astype(np.int64) & (MARKS - 1)
-            held = (repeated[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1 == 1
+            held = is_set(repeated, bit)
             places, hashes = places[held], hashes[held]
             row = np.searchsorted(at, places, "right") - 1
             low, high = np.maximum(places - REACH, at[row]), np.minimum(places + WINDOW, at[row + 1])
@@ -176,10 +176,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     stages = Stages(docs.sparkSession, "repeated_passages")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("doc_id", "text").alias("key"))
     anchors = texts.select("text").mapInArrow(_anchor_hashes, "anchor long").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    found = anchors.select(F.shiftright("anchor", 8).bitwiseAND(MARKS - 1).cast("int").alias("bit")).distinct().toPandas()["bit"].to_numpy()
-    repeated = np.zeros(MARKS, bool)
-    repeated[found] = True
-    around = texts.select("text", "key").mapInArrow(_surroundings(np.packbits(repeated)), "anchor long, key long, start long, around binary")
+    repeated = bit_map(anchors.select(F.shiftright("anchor", 8).bitwiseAND(MARKS - 1).alias("bit")), MARKS)
+    around = texts.select("text", "key").mapInArrow(_surroundings(repeated), "anchor long, key long, start long, around binary")
     around = around.repartition("anchor").sortWithinPartitions("anchor")
     runs = stages.save(around.mapInArrow(_compare, "key long, start long, end long"))
     runs = runs.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))

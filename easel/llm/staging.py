@@ -41,15 +41,29 @@ class Stages:
 MARKS = 1 << 22
 
 
+def bit_map(places: DataFrame, size: int) -> np.ndarray:
+    """A packed map of ``size`` bits with those set whose numbers stand in column ``bit``.
+
+    Tasks put 64 bits into one row, so the driver gets ``size`` / 4 bytes at most.
+    """
+    words = places.groupBy(F.expr("shiftright(cast(bit as long), 6)").alias("word"))
+    found = words.agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits")).toArrow()
+    bits = np.zeros(size // 64, np.int64)
+    bits[found.column("word").to_numpy()] = found.column("bits").to_numpy()
+    return bits.view(np.uint8)
+
+
+def is_set(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Whether a map of ``bit_map`` has the bits of these numbers set."""
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def marks(ids: DataFrame, column: str) -> np.ndarray:
     """A bit map of fixed size (half a MB) with a bit set for the hash of every id.
 
     Tasks use it to leave out rows that a later join would drop; false hits are harmless.
     """
-    found = ids.select((F.pmod(F.hash(column), F.lit(MARKS))).alias("bit")).distinct().toPandas()["bit"].to_numpy()
-    bits = np.zeros(MARKS, bool)
-    bits[found] = True
-    return np.packbits(bits)
+    return bit_map(ids.select(F.pmod(F.hash(column), F.lit(MARKS)).alias("bit")), MARKS)
 
 
 def marked(docs: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
@@ -57,8 +71,7 @@ def marked(docs: DataFrame, column: str, bits: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bit = batch.column(batch.num_columns - 1).to_numpy()
-            keep = (bits[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8)) & 1
-            yield batch.select(batch.schema.names[:-1]).filter(pa.array(keep.astype(bool)))
+            keep = is_set(bits, batch.column(batch.num_columns - 1).to_numpy())
+            yield batch.select(batch.schema.names[:-1]).filter(pa.array(keep))
 
     return docs.withColumn("_bit", F.pmod(F.hash(column), F.lit(MARKS))).mapInArrow(run, docs.schema)

@@ -14,7 +14,7 @@ import pytest
 
 from easel.llm import decontaminate, exact_duplicates, line_duplicates, near_duplicates, packing, personal_data, repeated_passages
 from easel.llm.components import components
-from easel.llm.staging import Stages
+from easel.llm.staging import MARKS, Stages, is_set, marks
 
 UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 WORDS = [f"w{i}" for i in range(60)]
@@ -229,3 +229,18 @@ def test_benchmark_items_with_repeated_passages(spark):
     docs = spark.createDataFrame([(1, "before it " + " ".join([refrain] * 6 + rest[:26]) + " after it"), (2, refrain)], "doc_id long, text string")
     found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
     assert [(r.doc_id, r.item_id) for r in found] == [(1, 5)]
+
+
+def test_few_rows_reach_the_driver_for_a_bit_map(spark, monkeypatch):
+    ids = spark.range(300_000).toDF("doc_id")
+    received = []
+    for name in ("toPandas", "toArrow"):
+        def counted(df, fetch=getattr(type(ids), name)):
+            found = fetch(df)
+            received.append(len(found))
+            return found
+        monkeypatch.setattr(type(ids), name, counted)
+    bits = marks(ids, "doc_id")
+    assert sum(received) <= MARKS // 64
+    places = np.array([r[0] for r in ids.limit(500).selectExpr(f"pmod(hash(doc_id), {MARKS})").collect()])
+    assert is_set(bits, places).all() and np.unpackbits(bits).sum() <= 300_000
