@@ -50,9 +50,17 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A Parquet folder as a stream, ``files_per_batch`` files per micro-batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = 1) -> DataFrame:
+    """A Parquet folder as a stream, ``files_per_batch`` files per micro-batch.
+
+    With None a micro-batch takes every file that landed since the last one.  Each micro-batch
+    brings the whole state of the keys it meets up to date, so a backlog of many files is
+    then worked through once, not once per file.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 # ---- change feed --------------------------------------------------------------------

@@ -64,7 +64,7 @@ def stream_load_catalog(spark: SparkSession, base: str, out: str | None = None)
 def stream_trending_artworks(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Each day's ten artworks with the most users, kept current as interactions stream in."""
     root = out or new_folder(spark, "stream_trending_artworks")
-    rows = feeds.read_stream(spark, stream_path(table_path(base, "user_interactions")), INTERACTIONS_DDL)
+    rows = feeds.read_stream(spark, stream_path(table_path(base, "user_interactions")), INTERACTIONS_DDL, files_per_batch=None)
     return feeds.trending_stream(spark, rows, root)
 
 
