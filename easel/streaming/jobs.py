@@ -12,7 +12,7 @@ from easel.streaming import feeds
 
 
 def _changes(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.read_stream(spark, stream_path(table_path(base, "artwork_changes")), CHANGES_DDL)
+    return feeds.read_stream(spark, stream_path(table_path(base, "artwork_changes")), CHANGES_DDL, files_per_batch=None)
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:

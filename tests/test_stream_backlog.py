@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from easel.schemas import ARTWORKS_DDL, INTERACTIONS_DDL
+from easel.schemas import ARTWORKS_DDL, CHANGES_DDL, INTERACTIONS_DDL
 from easel.streaming import jobs
 
 
@@ -15,9 +15,17 @@ def _interaction(i: int) -> dict:
     return {"interaction_id": i, "user_id": i, "artwork_id": "a", "action": "view", "ts": dt.datetime(2024, 1, 1 + i)}
 
 
+STAMPS = {"created_at": "2024-01-01T00:00:00+00:00", "updated_at": "2024-01-02T00:00:00+00:00"}
+
+
+def _version(i: int) -> dict:
+    return {"seq": i + 1, "batch_id": f"sync-{i}", "id": f"w{i}", "present": ["id", *STAMPS], **STAMPS}
+
+
 # Made-up rows, each of which gives one row of the result.
 CASES = [
     (jobs.stream_trending_artworks, "user_interactions", INTERACTIONS_DDL, _interaction),
+    (jobs.stream_upsert_changes, "artwork_changes", CHANGES_DDL, _version),
 ]
 
 
