@@ -25,6 +25,7 @@ def _version(i: int) -> dict:
 # Made-up rows, each of which gives one row of the result.
 CASES = [
     (jobs.stream_trending_artworks, "user_interactions", INTERACTIONS_DDL, _interaction),
+    (jobs.stream_classify_changes, "artwork_changes", CHANGES_DDL, _version),
     (jobs.stream_upsert_changes, "artwork_changes", CHANGES_DDL, _version),
 ]
 
