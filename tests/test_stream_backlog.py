@@ -26,6 +26,7 @@ def _version(i: int) -> dict:
 CASES = [
     (jobs.stream_trending_artworks, "user_interactions", INTERACTIONS_DDL, _interaction),
     (jobs.stream_classify_changes, "artwork_changes", CHANGES_DDL, _version),
+    (jobs.stream_sync_summary, "artwork_changes", CHANGES_DDL, _version),
     (jobs.stream_upsert_changes, "artwork_changes", CHANGES_DDL, _version),
 ]
 
