@@ -16,7 +16,7 @@ def _changes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _log(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.read_stream(spark, stream_path(table_path(base, "responses")), RESPONSES_DDL)
+    return feeds.read_stream(spark, stream_path(table_path(base, "responses")), RESPONSES_DDL, files_per_batch=None)
 
 
 def stream_classify_changes(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
 
-from easel.schemas import ARTWORKS_DDL, CHANGES_DDL, INTERACTIONS_DDL
+from easel.schemas import ARTWORKS_DDL, CHANGES_DDL, INTERACTIONS_DDL, RESPONSES_DDL
 from easel.streaming import jobs
 
 
@@ -22,12 +23,19 @@ def _version(i: int) -> dict:
     return {"seq": i + 1, "batch_id": f"sync-{i}", "id": f"w{i}", "present": ["id", *STAMPS], **STAMPS}
 
 
+def _response(i: int) -> dict:
+    page = {"_embedded": {"artworks": [{"id": f"w{i}", **STAMPS}]}}
+    return {"run_id": f"r{i}", "fetch_seq": i + 1, "kind": "artworks", "url": "https://api.example.invalid/api/artworks",
+            "attempt": 1, "status": 200, "body": json.dumps(page), "fetched_at": dt.datetime(2024, 1, 1, i)}
+
+
 # Made-up rows, each of which gives one row of the result.
 CASES = [
     (jobs.stream_trending_artworks, "user_interactions", INTERACTIONS_DDL, _interaction),
     (jobs.stream_classify_changes, "artwork_changes", CHANGES_DDL, _version),
     (jobs.stream_sync_summary, "artwork_changes", CHANGES_DDL, _version),
     (jobs.stream_upsert_changes, "artwork_changes", CHANGES_DDL, _version),
+    (jobs.sync_stream, "responses", RESPONSES_DDL, _response),
 ]
 
 
