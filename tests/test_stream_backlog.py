@@ -36,6 +36,7 @@ CASES = [
     (jobs.stream_sync_summary, "artwork_changes", CHANGES_DDL, _version),
     (jobs.stream_upsert_changes, "artwork_changes", CHANGES_DDL, _version),
     (jobs.sync_stream, "responses", RESPONSES_DDL, _response),
+    (jobs.stream_load_catalog, "responses", RESPONSES_DDL, _response),
 ]
 
 
