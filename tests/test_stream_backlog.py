@@ -37,6 +37,7 @@ CASES = [
     (jobs.stream_upsert_changes, "artwork_changes", CHANGES_DDL, _version),
     (jobs.sync_stream, "responses", RESPONSES_DDL, _response),
     (jobs.stream_load_catalog, "responses", RESPONSES_DDL, _response),
+    (jobs.stream_run_audit, "responses", RESPONSES_DDL, _response),
 ]
 
 
