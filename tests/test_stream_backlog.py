@@ -38,6 +38,7 @@ CASES = [
     (jobs.sync_stream, "responses", RESPONSES_DDL, _response),
     (jobs.stream_load_catalog, "responses", RESPONSES_DDL, _response),
     (jobs.stream_run_audit, "responses", RESPONSES_DDL, _response),
+    (jobs.stream_fetch_failures, "responses", RESPONSES_DDL, _response),
 ]
 
 
