@@ -27,6 +27,9 @@ from easel.session import materialize
 LABELS = ("insert", "update", "same", "stale", "reject")
 ACCEPTED = ("insert", "update")
 
+#: All that a version's label depends on; a feed's wide columns need not be read for it.
+LABEL_FIELDS = ("seq", "batch_id", "id", "created_at", "updated_at")
+
 
 def validate_versions(changes: DataFrame) -> DataFrame:
     """Distinct versions (one per seq) with parsed instants and a rejection reason."""
@@ -89,7 +92,7 @@ def label_versions(catalog: DataFrame, changes: DataFrame, chunk: int = DEFAULT_
 
 def classify_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Label each distinct version insert, update, same, stale or reject."""
-    return label_versions(catalog, changes).select("seq", "batch_id", "id", "ts", "label")
+    return label_versions(catalog, changes.select(*LABEL_FIELDS)).select("seq", "batch_id", "id", "ts", "label")
 
 
 def summarize_labels(labelled: DataFrame) -> DataFrame:

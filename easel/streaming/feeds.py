@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from easel.operators import crawl as crawl_ops
-from easel.operators.changes import ACCEPTED, label_versions, merge_versions
+from easel.operators.changes import ACCEPTED, LABEL_FIELDS, label_versions, merge_versions
 from easel.operators.load import SEQ_STRIDE, artwork_rows, attach_artists
-from easel.schemas import ARTWORKS_DDL, CATALOG_COLUMNS, CHANGES_DDL, RESPONSES_DDL, VERSION_FIELDS
+from easel.schemas import ARTWORKS_DDL, CATALOG_COLUMNS, RESPONSES_DDL, VERSION_FIELDS
 from easel.sources import sinks
 from easel.session import materialize
 from easel.sources.responses import artists_of, page_elements, parsed_bodies, successful_bodies, typed_elements
@@ -72,9 +72,12 @@ def run_change_feed(spark: SparkSession, feed: DataFrame, catalog: DataFrame, ro
 
     ``outputs`` picks what each micro-batch keeps current: ``labels`` (every version's
     label), ``parts`` (label counts per bucket and sync batch) and ``catalog`` (the
-    upserted snapshot, with each batch's rejected versions quarantined).
+    upserted snapshot, with each batch's rejected versions quarantined).  Without the
+    snapshot, only the columns that labels depend on are read and landed.
     """
-    store = BucketedStore(spark, root, CHANGES_DDL, lambda: F.col("id"), buckets)
+    if "catalog" not in outputs:
+        feed = feed.select(*LABEL_FIELDS)
+    store = BucketedStore(spark, root, feed.schema.toDDL(), lambda: F.col("id"), buckets)
     tagged = catalog.withColumn("_bucket", bucket_of(F.col("id"), buckets))
 
     def handle(batch: DataFrame, batch_id: int) -> None:

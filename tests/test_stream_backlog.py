@@ -59,3 +59,12 @@ def test_a_backlog_is_one_micro_batch(spark, scratch, job, table, schema, row):
     land(range(3, 5))
     assert job(spark, scratch, f"{scratch}/out").count() == 5
     assert batches() == ["0", "1"]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_classify_changes])
+def test_labels_land_only_the_columns_they_need(spark, scratch, job):
+    spark.createDataFrame([], ARTWORKS_DDL).write.parquet(f"{scratch}/artworks.parquet")
+    spark.createDataFrame([_version(1)], CHANGES_DDL).write.parquet(f"{scratch}/artwork_changes.parquet")
+    assert job(spark, scratch, f"{scratch}/out").count() == 1
+    landed = spark.read.parquet(f"{scratch}/out/landed/*")
+    assert set(landed.columns) == {"seq", "batch_id", "id", "created_at", "updated_at", "_bucket"}
