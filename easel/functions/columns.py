@@ -14,7 +14,7 @@ DEFAULT_TITLE = "No title provided"
 DEFAULT_ARTIST_NAME = "Artist name not available"
 
 # An instant as upstream writes it: seconds precision and an explicit offset.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})$"
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(Z|[+-]\d{2}:\d{2}|[+-]\d{4})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -59,9 +59,7 @@ def field_or_default(raw: Column | str, path: str, default: str) -> Column:
 def parse_instant(c: Column | str) -> Column:
     """The instant written as ISO text with an offset, or null when not in that form."""
     c = _col(c)
-    normal = F.regexp_replace(F.regexp_replace(c, "Z$", "+00:00"), r"([+-]\d{2})(\d{2})$", "$1:$2")
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    return F.when(c.rlike(INSTANT_PATTERN), parsed)
+    return F.when(c.rlike(INSTANT_PATTERN), c.try_cast("timestamp"))
 
 
 def id_from_href(c: Column | str) -> Column:

@@ -61,7 +61,7 @@ def test_a_backlog_is_one_micro_batch(spark, scratch, job, table, schema, row):
     assert batches() == ["0", "1"]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_classify_changes])
+@pytest.mark.parametrize("job", [jobs.stream_classify_changes, jobs.stream_sync_summary])
 def test_labels_land_only_the_columns_they_need(spark, scratch, job):
     spark.createDataFrame([], ARTWORKS_DDL).write.parquet(f"{scratch}/artworks.parquet")
     spark.createDataFrame([_version(1)], CHANGES_DDL).write.parquet(f"{scratch}/artwork_changes.parquet")
